@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.schemas import UNKNOWN_STATE
 
@@ -49,7 +50,6 @@ def _normalize_one(v):
     return " ".join(v.split())
 
 
-@F.pandas_udf("string")
 def _normalize_series(s: pd.Series) -> pd.Series:
     return s.map(_normalize_one, na_action="ignore")
 
@@ -60,4 +60,7 @@ def normalize_text(c: str | Column) -> Column:
     Spark has no built-in Unicode normalisation or full case folding, so this is a vectorised
     pandas UDF; it is a per-value helper and all grouping around it stays in Spark.
     """
-    return _normalize_series(_col(c))
+    from strata.session import ship_package
+
+    ship_package()
+    return F.pandas_udf(_normalize_series, T.StringType())(_col(c))

@@ -39,3 +39,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root, for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Makes this package importable by Python workers (once per application).
+
+    Python UDFs and mapInPandas functions defined in this package are pickled by reference,
+    so executors must be able to import it. The package is zipped and added with addPyFile,
+    which Spark distributes to every executor.
+    """
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import strata
+
+    pkg_dir = os.path.dirname(os.path.abspath(strata.__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="strata-pkg-"), "strata.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)
