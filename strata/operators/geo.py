@@ -156,3 +156,25 @@ def run_coordinate_imputation(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_nearby_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of latest-run ids within 100 metres."""
     return nearby_pairs(id_positions(_latest(spark, tables_dir)))
+
+
+# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+
+_PARSED = r"""(SELECT *,
+   CASE WHEN regexp_matches(regexp_replace(latitude, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        THEN CAST(regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
+   CASE WHEN regexp_matches(regexp_replace(longitude, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+        THEN CAST(regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon
+ FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries))"""
+
+CITY_CENTROIDS_SQL = f"""
+SELECT country, coalesce(state_province, 'UNKNOWN') AS state_province, city, count(*) AS points,
+       avg(lat) AS latitude, avg(lon) AS longitude
+FROM {_PARSED} WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+GEO_GRID_DENSITY_SQL = f"""
+SELECT CAST(floor(lat) AS INTEGER) AS lat_cell, CAST(floor(lon) AS INTEGER) AS lon_cell,
+       count(*) AS rows, count(DISTINCT id) AS distinct_ids
+FROM {_PARSED} WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+"""

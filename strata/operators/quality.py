@@ -201,3 +201,51 @@ def run_duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records received more than six hours after their run started."""
     return late_records(_entries(spark, tables_dir), load_table(spark, tables_dir, "refresh_runs"))
+
+
+# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+
+_LATEST = "(SELECT * FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries))"
+
+
+def _present_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NOT NULL AND regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '' THEN 1.0 ELSE 0.0 END"
+
+
+ADDRESS_COMPLETENESS_SQL = f"""
+SELECT coalesce(state_province, 'UNKNOWN') AS state_province, count(*) AS rows,
+       avg({_present_sql('address_1')}) AS address_share,
+       avg({_present_sql('postal_code')}) AS postal_share,
+       avg({_present_sql('phone')}) AS phone_share,
+       avg({_present_sql('website_url')}) AS website_share
+FROM {_LATEST} GROUP BY 1
+"""
+
+PHONE_FORMAT_CHECK_SQL = f"""
+WITH d AS (SELECT country, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM {_LATEST})
+SELECT country, count(*) AS rows,
+       count(CASE WHEN phone IS NULL OR digits = '' THEN 1 END) AS missing,
+       count(CASE WHEN phone IS NOT NULL AND length(digits) = 10 THEN 1 END) AS ten_digits,
+       count(CASE WHEN phone IS NOT NULL AND digits <> '' AND length(digits) <> 10 THEN 1 END) AS other
+FROM d GROUP BY 1
+"""
+
+TYPE_SPELLING_VARIANTS_SQL = """
+WITH per AS (
+  SELECT brewery_type AS variant, count(*) AS rows,
+         lower(regexp_replace(brewery_type, '^\\s+|\\s+$', '', 'g')) AS canonical
+  FROM directory_entries WHERE brewery_type IS NOT NULL GROUP BY 1)
+SELECT canonical, variant, rows, count(*) OVER (PARTITION BY canonical) AS variants_in_group FROM per
+"""
+
+LATE_RECORD_REPORT_SQL = """
+SELECT e.run_id, e.id, e.page, e.position, e.fetched_at,
+       CAST(floor((epoch_us(e.fetched_at) - epoch_us(r.started_at)) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM directory_entries e JOIN refresh_runs r USING (run_id)
+WHERE epoch_us(e.fetched_at) > epoch_us(r.started_at) + CAST(21600000000 AS BIGINT)
+"""
+
+FILL_PARTITION_KEY_SQL = """
+SELECT run_id, page, position, id, coalesce(state_province, 'UNKNOWN') AS state_province, state
+FROM directory_entries
+"""

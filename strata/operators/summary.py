@@ -215,3 +215,96 @@ def run_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = load_table(spark, tables_dir, "directory_entries")
     first, last = first_and_last_run_ids(entries)
     return state_growth(entries, first, last)
+
+
+# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+
+_LATEST = "(SELECT * FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries))"
+
+COUNT_BY_TYPE_LOCATION_SQL = f"""
+SELECT brewery_type, city, coalesce(state_province, 'UNKNOWN') AS state_province, country,
+       count(id) AS brewery_count
+FROM {_LATEST}
+GROUP BY 1, 2, 3, 4
+"""
+
+ORDER_BY_COUNT_DESC_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY brewery_count DESC, brewery_type ASC NULLS LAST,
+       city ASC NULLS LAST, state_province ASC NULLS LAST, country ASC NULLS LAST) AS INTEGER) AS rank,
+       brewery_type, city, state_province, country, brewery_count
+FROM ({COUNT_BY_TYPE_LOCATION_SQL})
+ORDER BY rank
+LIMIT 20
+"""
+
+LAYER_ROW_COUNTS_SQL = """
+SELECT run_id, count(*) AS records, count(id) AS ids,
+       count(DISTINCT (brewery_type, city, coalesce(state_province, 'UNKNOWN'), country)) AS groups
+FROM directory_entries
+GROUP BY run_id
+"""
+
+STATE_ROLLUP_SQL = f"""
+SELECT CASE grouping(country, s, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state'
+            WHEN 3 THEN 'country' ELSE 'total' END AS level,
+       country, s AS state_province, city, count(id) AS brewery_count
+FROM (SELECT *, coalesce(state_province, 'UNKNOWN') AS s FROM {_LATEST})
+GROUP BY ROLLUP (country, s, city)
+"""
+
+STATE_SHARE_OF_TOTAL_SQL = f"""
+WITH per AS (
+  SELECT coalesce(state_province, 'UNKNOWN') AS state_province, count(id) AS brewery_count
+  FROM {_LATEST} GROUP BY 1)
+SELECT state_province, brewery_count,
+       CASE WHEN sum(brewery_count) OVER () = 0 THEN NULL
+            ELSE CAST(brewery_count AS DOUBLE) / sum(brewery_count) OVER () END AS share,
+       CAST(dense_rank() OVER (ORDER BY brewery_count DESC) AS INTEGER) AS rank
+FROM per
+"""
+
+TOP_CITIES_PER_STATE_SQL = f"""
+WITH per AS (
+  SELECT coalesce(state_province, 'UNKNOWN') AS state_province, city, count(id) AS brewery_count
+  FROM {_LATEST} GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY state_province
+         ORDER BY brewery_count DESC, city ASC NULLS LAST) AS INTEGER) AS rank FROM per)
+SELECT state_province, rank, city, brewery_count FROM ranked WHERE rank <= 3
+"""
+
+TYPE_MIX_BY_COUNTRY_SQL = f"""
+WITH per AS (SELECT country, brewery_type, count(id) AS brewery_count FROM {_LATEST} GROUP BY 1, 2)
+SELECT country, brewery_type, brewery_count,
+       CASE WHEN sum(brewery_count) OVER (PARTITION BY country) = 0 THEN NULL
+            ELSE CAST(brewery_count AS DOUBLE) / sum(brewery_count) OVER (PARTITION BY country) END AS share
+FROM per
+"""
+
+GOLD_SNAPSHOT_DIFF_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM directory_entries ORDER BY run_id DESC LIMIT 2),
+b AS (SELECT max(run_id) AS r FROM runs),
+a AS (SELECT min(run_id) AS r FROM runs WHERE run_id < (SELECT r FROM b)),
+per AS (
+  SELECT brewery_type, city, coalesce(state_province, 'UNKNOWN') AS state_province, country,
+         count(CASE WHEN run_id = (SELECT r FROM a) THEN id END) AS count_a,
+         count(CASE WHEN run_id = (SELECT r FROM b) THEN id END) AS count_b
+  FROM directory_entries WHERE run_id IN (SELECT run_id FROM runs)
+  GROUP BY 1, 2, 3, 4)
+SELECT *, count_b - count_a AS delta FROM per WHERE count_a <> count_b
+"""
+
+STATE_GROWTH_SQL = """
+WITH r AS (SELECT min(run_id) AS f, max(run_id) AS l FROM directory_entries),
+d AS (
+  SELECT DISTINCT coalesce(state_province, 'UNKNOWN') AS state_province, run_id, id
+  FROM directory_entries WHERE id IS NOT NULL AND run_id IN ((SELECT f FROM r), (SELECT l FROM r))),
+per AS (
+  SELECT state_province,
+         count(CASE WHEN run_id = (SELECT f FROM r) THEN 1 END) AS first_ids,
+         count(CASE WHEN run_id = (SELECT l FROM r) THEN 1 END) AS last_ids
+  FROM d GROUP BY 1)
+SELECT state_province, first_ids, last_ids, last_ids - first_ids AS change,
+       CASE WHEN first_ids = 0 THEN NULL ELSE CAST(last_ids AS DOUBLE) / first_ids END AS ratio
+FROM per
+"""

@@ -364,3 +364,26 @@ def run_partitioned_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFr
 def run_auto_format_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each lake file yields under the reader its extension selects."""
     return auto_format_scan(_listing(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+
+BINARY_SCAN_SQL = """
+SELECT path, modification_time, octet_length(content) AS length, md5(content) AS content_md5
+FROM layer_files
+"""
+
+LAYER_FILE_INVENTORY_SQL = r"""
+WITH f AS (
+  SELECT *, regexp_extract(regexp_replace(path, '/+$', ''), '([^/]*)$', 1) AS name,
+         regexp_extract(path, '^lake/([^/]*)', 1) AS layer FROM layer_files),
+k AS (
+  SELECT *, CASE WHEN starts_with(name, '_') THEN 'marker'
+                 WHEN ends_with(name, '.crc') THEN 'checksum'
+                 WHEN contains(name, '.') AND lower(regexp_extract(name, '\.([^.]*)$', 1)) IN ('parquet', 'json', 'csv')
+                   THEN lower(regexp_extract(name, '\.([^.]*)$', 1))
+                 ELSE 'other' END AS kind FROM f)
+SELECT layer, kind, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes,
+       count(CASE WHEN length = 0 THEN 1 END) AS zero_byte, max(modification_time) AS latest
+FROM k GROUP BY 1, 2
+"""

@@ -1,0 +1,42 @@
+"""Queries over the real tables against DuckDB reference SQL that states their result."""
+
+import pytest
+
+from strata.operators import geo, quality, summary
+from strata.sources import listing
+from tests.conftest import duckdb_rows, normalized
+
+CASES = [
+    (summary.run_count_by_type_location, summary.COUNT_BY_TYPE_LOCATION_SQL),
+    (summary.run_order_by_count_desc, summary.ORDER_BY_COUNT_DESC_SQL),
+    (summary.run_layer_row_counts, summary.LAYER_ROW_COUNTS_SQL),
+    (summary.run_state_rollup, summary.STATE_ROLLUP_SQL),
+    (summary.run_state_share_of_total, summary.STATE_SHARE_OF_TOTAL_SQL),
+    (summary.run_top_cities_per_state, summary.TOP_CITIES_PER_STATE_SQL),
+    (summary.run_type_mix_by_country, summary.TYPE_MIX_BY_COUNTRY_SQL),
+    (summary.run_gold_snapshot_diff, summary.GOLD_SNAPSHOT_DIFF_SQL),
+    (summary.run_state_growth, summary.STATE_GROWTH_SQL),
+    (quality.run_address_completeness, quality.ADDRESS_COMPLETENESS_SQL),
+    (quality.run_phone_format_check, quality.PHONE_FORMAT_CHECK_SQL),
+    (quality.run_type_spelling_variants, quality.TYPE_SPELLING_VARIANTS_SQL),
+    (quality.run_late_record_report, quality.LATE_RECORD_REPORT_SQL),
+    (geo.run_city_centroids, geo.CITY_CENTROIDS_SQL),
+    (geo.run_geo_grid_density, geo.GEO_GRID_DENSITY_SQL),
+    (listing.run_binary_scan, listing.BINARY_SCAN_SQL),
+    (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
+]
+CASES = [c for c in CASES if c[0] is not None]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, tables, query, sql):
+    got = query(spark, tables).collect()
+    want = duckdb_rows(tables, sql)
+    assert normalized(got) == normalized(want)
+
+
+def test_fill_partition_key_matches_sql(spark, tables):
+    from strata.operators import cleaning
+
+    got = cleaning.run_fill_partition_key(spark, tables).collect()
+    assert normalized(got) == normalized(duckdb_rows(tables, quality.FILL_PARTITION_KEY_SQL))
