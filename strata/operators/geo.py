@@ -158,7 +158,7 @@ def run_nearby_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby_pairs(id_positions(_latest(spark, tables_dir)))
 
 
-# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+# ---- DuckDB SQL stating the same results over the input tables, for tests----------------------------
 
 _PARSED = r"""(SELECT *,
    CASE WHEN regexp_matches(regexp_replace(latitude, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')

@@ -203,7 +203,7 @@ def run_late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(_entries(spark, tables_dir), load_table(spark, tables_dir, "refresh_runs"))
 
 
-# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+# ---- DuckDB SQL stating the same results over the input tables, for tests----------------------------
 
 _LATEST = "(SELECT * FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries))"
 

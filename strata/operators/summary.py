@@ -217,7 +217,7 @@ def run_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_growth(entries, first, last)
 
 
-# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+# ---- DuckDB SQL stating the same results over the input tables, for tests----------------------------
 
 _LATEST = "(SELECT * FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries))"
 

@@ -366,7 +366,7 @@ def run_auto_format_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auto_format_scan(_listing(spark, tables_dir))
 
 
-# ---- reference SQL (DuckDB) over the input tables, for tests --------------------------------
+# ---- DuckDB SQL stating the same results over the input tables, for tests----------------------------
 
 BINARY_SCAN_SQL = """
 SELECT path, modification_time, octet_length(content) AS length, md5(content) AS content_md5

@@ -1,4 +1,4 @@
-"""Queries over the real tables against DuckDB reference SQL that states their result."""
+"""Queries over the input tables compared with DuckDB SQL that states the same result."""
 
 import pytest
 
@@ -29,7 +29,7 @@ CASES = [c for c in CASES if c[0] is not None]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, query, sql):
+def test_matches_duckdb_sql(spark, tables, query, sql):
     got = query(spark, tables).collect()
     want = duckdb_rows(tables, sql)
     assert normalized(got) == normalized(want)

@@ -79,7 +79,7 @@ def test_refresh_twice_is_stable_and_counts(spark, tmp_root):
     assert read_silver(spark, tmp_root).count() == 3
 
 
-def test_summary_reference_cases(spark):
+def test_summary_cases(spark):
     ids = [("1", "micro", "San Francisco", "California"), ("2", "micro", "San Francisco", "California"),
            ("3", "regional", "Portland", "Oregon"), ("4", "brewpub", "Portland", "Oregon"),
            ("5", "micro", "Seattle", "Washington"), ("6", "large", "Denver", "Colorado"),
