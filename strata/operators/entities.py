@@ -140,3 +140,29 @@ def run_name_city_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of latest-run ids linked by phone or by name and city."""
     return entity_clusters(_latest(spark, tables_dir))
+
+
+def host_growth(entries: DataFrame) -> DataFrame:
+    """Per website host and run: distinct ids listed under it, to follow chains opening or
+    closing locations over time."""
+    hosted = entries.select(website_host().alias("host"), "run_id", "id").where(
+        F.col("host").isNotNull() & F.col("id").isNotNull()
+    )
+    return hosted.groupBy("host", "run_id").agg(F.countDistinct("id").alias("distinct_ids"))
+
+
+def run_chain_growth_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ids per website host in every run."""
+    return host_growth(load_table(spark, tables_dir, "directory_entries"))
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+CHAIN_GROWTH_BY_HOST_SQL = r"""
+WITH h AS (
+  SELECT run_id, id,
+         regexp_replace(regexp_extract(regexp_replace(lower(regexp_replace(website_url, '^\s+|\s+$', '', 'g')),
+                '^https?://', ''), '^([^/?#:]*)', 1), '^www\.', '') AS host
+  FROM directory_entries WHERE website_url IS NOT NULL AND id IS NOT NULL)
+SELECT host, run_id, count(DISTINCT id) AS distinct_ids FROM h WHERE host <> '' GROUP BY 1, 2
+"""

@@ -215,3 +215,39 @@ def run_silver_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_type_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of brewery_type changes between consecutive runs."""
     return type_transitions(_entries(spark, tables_dir))
+
+
+def closure_rate(entries: DataFrame) -> DataFrame:
+    """Per run and state: distinct ids, ids whose type is 'closed' (trimmed, lower-cased, on
+    the id's representative row), and their share."""
+    from strata.functions.text import fill_state
+
+    rep = representative_rows(entries).select(
+        "run_id",
+        "id",
+        fill_state().alias("state_province"),
+        (canonical_type(F.col("brewery_type")) == "closed").alias("closed"),
+    )
+    per = rep.groupBy("run_id", "state_province").agg(
+        F.count(F.lit(1)).alias("ids"), F.count(F.when(F.col("closed"), 1)).alias("closed_ids")
+    )
+    return per.withColumn("closed_share", (F.col("closed_ids") / F.col("ids")).cast("double"))
+
+
+def run_state_closure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of listed ids marked closed, per run and state."""
+    return closure_rate(_entries(spark, tables_dir))
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+STATE_CLOSURE_RATE_SQL = r"""
+WITH r AS (
+  SELECT run_id, id, arg_min(struct_pack(s := coalesce(state_province, 'UNKNOWN'), t := brewery_type),
+         struct_pack(f := fetched_at, p := page, q := position)) AS v
+  FROM directory_entries WHERE id IS NOT NULL GROUP BY 1, 2)
+SELECT run_id, v.s AS state_province, count(*) AS ids,
+       count(CASE WHEN lower(regexp_replace(v.t, '^\s+|\s+$', '', 'g')) = 'closed' THEN 1 END) AS closed_ids,
+       CAST(count(CASE WHEN lower(regexp_replace(v.t, '^\s+|\s+$', '', 'g')) = 'closed' THEN 1 END) AS DOUBLE) / count(*) AS closed_share
+FROM r GROUP BY 1, 2
+"""

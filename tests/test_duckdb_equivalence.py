@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators import geo, quality, summary
+from strata.operators import entities, geo, history, quality, summary
 from strata.sources import listing
 from tests.conftest import duckdb_rows, normalized
 
@@ -23,6 +23,8 @@ CASES = [
     (geo.run_city_centroids, geo.CITY_CENTROIDS_SQL),
     (geo.run_geo_grid_density, geo.GEO_GRID_DENSITY_SQL),
     (listing.run_binary_scan, listing.BINARY_SCAN_SQL),
+    (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
+    (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
 ]
 CASES = [c for c in CASES if c[0] is not None]
