@@ -198,25 +198,27 @@ PARQUET_OUTPUT = T.StructType(
 
 
 def _decode_parquet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of each Parquet file in the batch; extra input columns (other than content) are
+    carried onto every row of their file."""
     import pyarrow as pa
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            table = pq.read_table(pa.BufferReader(bytes(content)))
+        carried = [c for c in pdf.columns if c != "content"]
+        for _, row in pdf.iterrows():
+            table = pq.read_table(pa.BufferReader(bytes(row["content"])))
             cols = {}
-            for f in PARQUET_OUTPUT.fieldNames():
-                if f == "path":
-                    continue
+            for f in FILE_FIELDS:
                 want = pa.float64() if f in ("longitude", "latitude") else pa.string()
                 if f in table.column_names:
                     cols[f] = pc.cast(table.column(f), want)
                 else:
                     cols[f] = pa.nulls(table.num_rows, want)
             out = pa.table(cols).to_pandas()
-            out.insert(0, "path", path)
-            yield out[PARQUET_OUTPUT.fieldNames()]
+            for c in carried:
+                out[c] = row[c]
+            yield out
 
 
 def parquet_file_scan(listing: DataFrame) -> DataFrame:
@@ -224,7 +226,7 @@ def parquet_file_scan(listing: DataFrame) -> DataFrame:
     columns: the 15 stored record fields, coordinates as DOUBLE."""
     ship_package(listing.sparkSession)
     files = listing.where(F.lower(F.col("path")).endswith(".parquet")).select("path", "content")
-    return files.mapInPandas(_decode_parquet, PARQUET_OUTPUT)
+    return files.mapInPandas(_decode_parquet, PARQUET_OUTPUT).select(*PARQUET_OUTPUT.fieldNames())
 
 
 def partition_value(key: str = PARTITION_KEY) -> F.Column:
@@ -241,16 +243,11 @@ def partitioned_parquet_scan(listing: DataFrame, root: str = "lake", layer: str
     files = listing.where(
         F.col("path").startswith(f"{root}/{layer}/") & F.col("path").endswith(".parquet")
     )
-    keyed = files.select("path", "content", partition_value().alias("_state"))
-    rows = parquet_file_scan(keyed.select("path", "content"))
-    states = keyed.select("path", "_state")
-    # One row per file on the right side: the join adds the partition value to each row.
-    return rows.join(states, "path").select(
-        *[
-            F.col("_state").alias(PARTITION_KEY) if f == PARTITION_KEY else F.col(f)
-            for f in RECORD_FIELDS
-        ]
-    )
+    ship_package(listing.sparkSession)
+    keyed = files.select("path", partition_value().alias(PARTITION_KEY), "content")
+    schema = T.StructType(list(PARQUET_OUTPUT.fields) + [T.StructField(PARTITION_KEY, T.StringType())])
+    # The partition value rides along with each file's rows: no join back by path.
+    return keyed.mapInPandas(_decode_parquet, schema).select(*RECORD_FIELDS)
 
 
 # ---- format by extension ------------------------------------------------------------------
