@@ -255,3 +255,31 @@ def run_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["enforce_record_schema"]
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+_IS_ARRAY = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)"
+
+FETCH_ERROR_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT run_id, page, response_id,
+         CASE WHEN status_code IS NULL THEN 'timeout'
+              WHEN status_code = 200 AND NOT {_IS_ARRAY} THEN 'invalid_body'
+              WHEN status_code <> 200 THEN CAST(status_code AS VARCHAR)
+              ELSE 'ok' END AS outcome
+  FROM page_responses)
+SELECT run_id, outcome, count(DISTINCT response_id) AS requests, count(DISTINCT page) AS pages
+FROM t WHERE outcome <> 'ok' GROUP BY 1, 2
+"""
+
+PAGE_RECORD_COUNTS_SQL = f"""
+WITH v AS (
+  SELECT run_id, page, attempt, per_page,
+         CAST(CASE WHEN {_IS_ARRAY} THEN json_array_length(body) END AS INTEGER) AS records
+  FROM page_responses WHERE status_code = 200 AND {_IS_ARRAY}),
+b AS (SELECT run_id, page, arg_max(struct_pack(per_page, records), attempt) AS x FROM v GROUP BY 1, 2)
+SELECT run_id, page, x.records AS records, x.per_page AS per_page,
+       x.records < x.per_page AS is_short, x.records = 0 AS is_empty
+FROM b
+"""

@@ -251,3 +251,17 @@ SELECT run_id, v.s AS state_province, count(*) AS ids,
        CAST(count(CASE WHEN lower(regexp_replace(v.t, '^\s+|\s+$', '', 'g')) = 'closed' THEN 1 END) AS DOUBLE) / count(*) AS closed_share
 FROM r GROUP BY 1, 2
 """
+
+LATEST_ENTRIES_DEDUP_SQL = """
+WITH g AS (
+  SELECT id, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
+         arg_min(struct_pack(name, brewery_type, address_1, city, state_province, postal_code, country,
+                 longitude, latitude, phone, website_url),
+                 struct_pack(r := -run_id, f := fetched_at, p := page, q := position)) AS v
+  FROM directory_entries WHERE id IS NOT NULL GROUP BY id)
+SELECT id, first_run_id, last_run_id, v.name AS name, v.brewery_type AS brewery_type,
+       v.address_1 AS address_1, v.city AS city, v.state_province AS state_province,
+       v.postal_code AS postal_code, v.country AS country, v.longitude AS longitude,
+       v.latitude AS latitude, v.phone AS phone, v.website_url AS website_url
+FROM g
+"""

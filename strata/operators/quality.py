@@ -249,3 +249,36 @@ FILL_PARTITION_KEY_SQL = """
 SELECT run_id, page, position, id, coalesce(state_province, 'UNKNOWN') AS state_province, state
 FROM directory_entries
 """
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _parsed_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({t}, {_DECIMAL}) THEN CAST({t} AS DOUBLE) END"
+
+
+COORDINATE_QUALITY_REPORT_SQL = f"""
+WITH p AS (
+  SELECT run_id, coalesce(state_province, 'UNKNOWN') AS state_province, latitude, longitude,
+         {_parsed_sql('latitude')} AS plat, {_parsed_sql('longitude')} AS plon
+  FROM directory_entries)
+SELECT run_id, state_province, count(*) AS rows,
+       count(CASE WHEN plat IS NOT NULL AND plon IS NOT NULL AND plat BETWEEN -90 AND 90 AND plon BETWEEN -180 AND 180 THEN 1 END) AS usable,
+       count(CASE WHEN latitude IS NULL OR longitude IS NULL THEN 1 END) AS missing,
+       count(CASE WHEN (latitude IS NOT NULL AND plat IS NULL) OR (longitude IS NOT NULL AND plon IS NULL) THEN 1 END) AS bad,
+       count(CASE WHEN (plat IS NOT NULL AND (plat < -90 OR plat > 90)) OR (plon IS NOT NULL AND (plon < -180 OR plon > 180)) THEN 1 END) AS out_of_range
+FROM p GROUP BY 1, 2
+"""
+
+COUNTRY_STATE_CONFLICTS_SQL = """
+SELECT state_province, list_sort(list(DISTINCT country)) AS countries, count(*) AS rows
+FROM directory_entries WHERE state_province IS NOT NULL AND country IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT country) >= 2
+"""
+
+LONG_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT run_id, page, position, id, '{f}' AS field, CAST(length({f}) AS INTEGER) AS length "
+    f"FROM directory_entries WHERE length({f}) > 1000"
+    for f in RECORD_FIELDS
+)

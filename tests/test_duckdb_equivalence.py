@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators import entities, geo, history, quality, summary
+from strata.operators import entities, fetch_log, geo, history, quality, summary
 from strata.sources import listing
 from tests.conftest import duckdb_rows, normalized
 
@@ -23,6 +23,12 @@ CASES = [
     (geo.run_city_centroids, geo.CITY_CENTROIDS_SQL),
     (geo.run_geo_grid_density, geo.GEO_GRID_DENSITY_SQL),
     (listing.run_binary_scan, listing.BINARY_SCAN_SQL),
+    (quality.run_coordinate_quality_report, quality.COORDINATE_QUALITY_REPORT_SQL),
+    (quality.run_country_state_conflicts, quality.COUNTRY_STATE_CONFLICTS_SQL),
+    (quality.run_long_value_report, quality.LONG_VALUE_REPORT_SQL),
+    (fetch_log.run_fetch_error_summary, fetch_log.FETCH_ERROR_SUMMARY_SQL),
+    (fetch_log.run_page_record_counts, fetch_log.PAGE_RECORD_COUNTS_SQL),
+    (history.run_latest_entries_dedup, history.LATEST_ENTRIES_DEDUP_SQL),
     (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
     (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
