@@ -93,3 +93,17 @@ def test_failed_silver_job_keeps_previous_layer(spark, tmp_root):
     with pytest.raises(Exception):
         silver_job(spark, raw_rows(spark, [{"id": "2", "state_province": "B", "latitude": "N/A"}]), tmp_root)
     assert [r["id"] for r in read_silver(spark, tmp_root).collect()] == ["1"]
+
+
+def test_summary_written_twice_keeps_one_sorted_copy(spark, tmp_root):
+    from strata.plans.jobs import read_gold, summarize, write_gold
+
+    rows = [("1", "micro", "A", "X"), ("2", "micro", "A", "X"), ("3", None, "B", "X"), (None, "nano", "C", None)]
+    clean = spark.createDataFrame(rows, "id string, brewery_type string, city string, state_province string").withColumn("country", F.lit("US"))
+    write_gold(summarize(clean), tmp_root)
+    first = read_gold(spark, tmp_root).collect()
+    write_gold(summarize(clean), tmp_root)
+    second = read_gold(spark, tmp_root).collect()
+    assert first == second and len(second) == 3
+    assert [r.brewery_count for r in second] == [2, 1, 0]
+    assert [r.brewery_type for r in second] == ["micro", None, "nano"]
