@@ -67,9 +67,9 @@ def _layer_dir(root: str, layer: str) -> str:
     return f"{root.rstrip('/')}/{check_layer(layer)}"
 
 
-def current_slot(spark: SparkSession, root: str, layer: str) -> tuple[str | None, int]:
-    """(path of the current slot or None, its commit sequence or 0)."""
-    base = _layer_dir(root, layer)
+def current_version(spark: SparkSession, base: str) -> tuple[str | None, int]:
+    """(path of the committed slot under `base` or None, its commit sequence or 0)."""
+    base = base.rstrip("/")
     found = []
     for s in SLOTS:
         seq = _slot_sequence(spark, f"{base}/{s}")
@@ -81,27 +81,25 @@ def current_slot(spark: SparkSession, root: str, layer: str) -> tuple[str | None
     return path, seq
 
 
-def write_layer(
+def current_slot(spark: SparkSession, root: str, layer: str) -> tuple[str | None, int]:
+    """(path of the layer's current slot or None, its commit sequence or 0)."""
+    return current_version(spark, _layer_dir(root, layer))
+
+
+def write_dataset(
     df: DataFrame,
-    root: str,
-    layer: str,
+    base: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
-    allow_empty: bool = True,
     options: dict | None = None,
 ) -> tuple[str, int]:
-    """Replaces a layer with the rows of `df` and returns (committed path, rows written).
-
-    The row count is observed on the write itself, so the data is scanned once. With
-    `allow_empty=False` an empty payload raises before anything is written.
-    """
+    """Replaces the dataset kept under `base` (two slots, commit marker); returns the committed
+    slot and the rows written, counted on the write itself."""
     spark = df.sparkSession
-    base = _layer_dir(root, layer)
-    if not allow_empty and df.isEmpty():
-        raise EmptyPayloadError(f"refusing to publish an empty {layer} layer")
-    current, seq = current_slot(spark, root, layer)
+    base = base.rstrip("/")
+    current, seq = current_version(spark, base)
     target = f"{base}/{SLOTS[1]}" if current == f"{base}/{SLOTS[0]}" else f"{base}/{SLOTS[0]}"
-    obs = Observation(f"rows-{layer}-{uuid.uuid4().hex[:8]}")
+    obs = Observation(f"rows-{uuid.uuid4().hex[:12]}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("overwrite").format(fmt).option(
         "partitionOverwriteMode", "static"
@@ -117,6 +115,47 @@ def write_layer(
     return target, int(rows)
 
 
+def read_dataset(
+    spark: SparkSession,
+    base: str,
+    fmt: str = "parquet",
+    schema: T.StructType | None = None,
+    options: dict | None = None,
+) -> DataFrame:
+    """The committed version of a dataset; with a schema, a never-written one reads as empty."""
+    path = current_version(spark, base)[0]
+    if path is None:
+        if schema is None:
+            raise FileNotFoundError(f"{base!r} has no committed version")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load(path)
+
+
+def write_layer(
+    df: DataFrame,
+    root: str,
+    layer: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    allow_empty: bool = True,
+    options: dict | None = None,
+) -> tuple[str, int]:
+    """Replaces a layer with the rows of `df` and returns (committed path, rows written).
+
+    The row count is observed on the write itself, so the data is scanned once. With
+    `allow_empty=False` an empty payload raises before anything is written.
+    """
+    base = _layer_dir(root, layer)
+    if not allow_empty and df.isEmpty():
+        raise EmptyPayloadError(f"refusing to publish an empty {layer} layer")
+    return write_dataset(df, base, fmt, partition_by, options)
+
+
 def layer_location(spark: SparkSession, root: str, layer: str) -> str | None:
     """Path of the layer's current complete version, or None if it was never written."""
     return current_slot(spark, root, layer)[0]
@@ -132,14 +171,4 @@ def read_layer(
 ) -> DataFrame:
     """Reads the current version of a layer. A layer never written reads as no rows when a
     schema is given, and raises otherwise."""
-    path = layer_location(spark, root, layer)
-    if path is None:
-        if schema is None:
-            raise FileNotFoundError(f"layer {layer!r} under {root!r} has no committed version")
-        return spark.createDataFrame([], schema)
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(path)
+    return read_dataset(spark, _layer_dir(root, layer), fmt, schema, options)

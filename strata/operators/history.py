@@ -150,21 +150,21 @@ def scd2_history(entries: DataFrame) -> DataFrame:
     )
 
 
-def current_table(entries: DataFrame) -> DataFrame:
+def current_table(entries: DataFrame, fields: tuple[str, ...] = HISTORY_FIELDS) -> DataFrame:
     """The table a run-by-run merge by id leaves after the last run: ids present in the last
     run, with their content there, the run of their latest unbroken insertion and the run
     their final content took effect."""
     v = _versioned(entries)
     last = latest_run_id(entries.where(F.col("id").isNotNull()))
     in_last = v.where(F.col("run_id") == F.lit(last)).select(
-        "id", "streak", "version", *HISTORY_FIELDS
+        "id", "streak", "version", *fields
     )
     streak_start = v.groupBy("id", "streak").agg(F.min("run_id").alias("inserted_run_id"))
     version_start = v.groupBy("id", "version").agg(F.min("run_id").alias("updated_run_id"))
     return (
         in_last.join(streak_start, ["id", "streak"])
         .join(version_start, ["id", "version"])
-        .select("id", "inserted_run_id", "updated_run_id", *HISTORY_FIELDS)
+        .select("id", "inserted_run_id", "updated_run_id", *fields)
     )
 
 
@@ -208,8 +208,20 @@ def run_entity_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_silver_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current table after merging every run's snapshot by id."""
-    return current_table(_entries(spark, tables_dir))
+    """The current table after merging every run's snapshot by id: the state after all runs
+    but the last is built in one pass over the history, then the last snapshot is merged,
+    and merged again to show that re-applying a run changes nothing."""
+    from strata.plans.merge import merge_snapshot, read_current, seed_current
+    from strata.session import fresh_dir
+
+    entries = _entries(spark, tables_dir)
+    path = fresh_dir(spark, "current")
+    last = latest_run_id(entries.where(F.col("id").isNotNull()))
+    if last is not None:
+        seed_current(entries.where(F.col("run_id") < F.lit(last)), path)
+        merge_snapshot(spark, path, entries, last)
+        merge_snapshot(spark, path, entries, last)
+    return read_current(spark, path).select("id", "inserted_run_id", "updated_run_id", *HISTORY_FIELDS)
 
 
 def run_type_transition_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

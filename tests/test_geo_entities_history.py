@@ -97,3 +97,21 @@ def test_history_changes_versions_and_merge(spark):
     assert cur == [("a", 1, 3), ("b", 3, 3), ("c", 3, 3)]
     tt = {(r.from_type, r.to_type): r.transitions for r in type_transitions(df).collect()}
     assert tt == {("micro", "brewpub"): 1}
+
+
+def test_merge_run_by_run_equals_one_pass_and_reapply_is_noop(spark, tmp_root):
+    from strata.plans.merge import merge_snapshot, read_current
+
+    df = history_rows(spark, [
+        (1, "a", "micro", 1), (1, "b", "micro", 1), (1, "d", "bar", 1),
+        (2, "a", "micro", 1), (2, "d", "pub", 1),
+        (3, "a", " Brewpub", 1), (3, "b", "micro", 1), (3, "c", "nano", 1), (3, "d", "pub", 2),
+    ])
+    path = f"{tmp_root}/current"
+    for run in (1, 2, 3):
+        assert merge_snapshot(spark, path, df, run)
+    assert not merge_snapshot(spark, path, df, 3)
+    assert not merge_snapshot(spark, path, df, 2)
+    got = sorted((r.id, r.inserted_run_id, r.updated_run_id, r.brewery_type) for r in read_current(spark, path).collect())
+    want = sorted((r.id, r.inserted_run_id, r.updated_run_id, r.brewery_type) for r in current_table(df).collect())
+    assert got == want == [("a", 1, 3, " Brewpub"), ("b", 3, 3, "micro"), ("c", 3, 3, "nano"), ("d", 1, 2, "pub")]
