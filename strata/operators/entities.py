@@ -74,11 +74,12 @@ def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int =
     """Labels every id with the smallest id of its component in the id-key graph.
 
     Min-label propagation on the bipartite graph of ids and keys: each round gives every key
-    the smallest label of its ids, then every id the smallest label of its keys. A round is
-    two hash aggregations and two joins; links are one row per (id, key), never all pairs of a
-    key's ids. Labels are checkpointed to the shared checkpoint folder each round, so lineage
-    stays short and a lost executor recomputes one round at most. Stops when no label
-    changes.
+    the smallest label of its ids, then every id the smallest label of its keys, then lets
+    each id take its label's own label (pointer jumping, which halves label chains, so long
+    chains settle in a logarithmic number of rounds). A round is hash aggregations and joins;
+    links are one row per (id, key), never all pairs of a key's ids. Labels are checkpointed
+    to the shared checkpoint folder each round, so lineage stays short and a lost executor
+    recomputes one round at most. Stops when no label changes.
     """
     spark = ids.sparkSession
     ensure_checkpoint_dir(spark)
@@ -87,13 +88,21 @@ def connected_components(ids: DataFrame, links: DataFrame, max_iterations: int =
     for _ in range(max_iterations):
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = links.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("plabel"))
+        stepped = labels.join(proposed, "id", "left").select(
+            "id",
+            F.col("label").alias("old"),
+            F.least("label", F.coalesce("plabel", "label")).alias("label"),
+        )
+        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         updated = (
-            labels.join(proposed, "id", "left")
+            stepped.join(parent, "label", "left")
             .select(
                 "id",
-                F.least("label", F.coalesce("plabel", "label")).alias("label"),
-                (F.col("plabel") < F.col("label")).alias("changed"),
+                "old",
+                F.least("label", F.coalesce("grand", "label")).alias("label"),
             )
+            .withColumn("changed", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint()
         )
         changed = updated.where("changed").limit(1).count()

@@ -115,3 +115,15 @@ def test_merge_run_by_run_equals_one_pass_and_reapply_is_noop(spark, tmp_root):
     got = sorted((r.id, r.inserted_run_id, r.updated_run_id, r.brewery_type) for r in read_current(spark, path).collect())
     want = sorted((r.id, r.inserted_run_id, r.updated_run_id, r.brewery_type) for r in current_table(df).collect())
     assert got == want == [("a", 1, 3, " Brewpub"), ("b", 3, 3, "micro"), ("c", 3, 3, "nano"), ("d", 1, 2, "pub")]
+
+
+def test_components_on_a_long_chain(spark):
+    n = 200
+    ids = [f"c{i:04d}" for i in range(n)]
+    links = [(ids[i], f"k{i}") for i in range(n - 1)] + [(ids[i + 1], f"k{i}") for i in range(n - 1)]
+    labels = connected_components(
+        spark.createDataFrame([(i,) for i in ids], "id string"),
+        spark.createDataFrame(links, "id string, key string"),
+        max_iterations=20,
+    )
+    assert {r.label for r in labels.collect()} == {"c0000"}
