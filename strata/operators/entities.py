@@ -175,3 +175,19 @@ WITH h AS (
   FROM directory_entries WHERE website_url IS NOT NULL AND id IS NOT NULL)
 SELECT host, run_id, count(DISTINCT id) AS distinct_ids FROM h WHERE host <> '' GROUP BY 1, 2
 """
+
+_HOSTED = r"""(SELECT id, coalesce(state_province, 'UNKNOWN') AS s,
+   regexp_replace(regexp_extract(regexp_replace(lower(regexp_replace(website_url, '^\s+|\s+$', '', 'g')),
+          '^https?://', ''), '^([^/?#:]*)', 1), '^www\.', '') AS host
+ FROM directory_entries
+ WHERE website_url IS NOT NULL AND run_id = (SELECT max(run_id) FROM directory_entries))"""
+
+WEBSITE_DOMAIN_COUNTS_SQL = f"""
+SELECT host, count(*) AS rows, count(DISTINCT id) AS distinct_ids, count(DISTINCT s) AS states
+FROM {_HOSTED} WHERE host <> '' GROUP BY host
+"""
+
+MULTI_STATE_CHAINS_SQL = f"""
+SELECT host, list_sort(list(DISTINCT s)) AS states, count(DISTINCT id) AS n_ids
+FROM {_HOSTED} WHERE host <> '' GROUP BY host HAVING count(DISTINCT s) >= 2
+"""

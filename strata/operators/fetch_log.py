@@ -283,3 +283,59 @@ SELECT run_id, page, x.records AS records, x.per_page AS per_page,
        x.records < x.per_page AS is_short, x.records = 0 AS is_empty
 FROM b
 """
+
+_LOG = "(SELECT DISTINCT * FROM page_responses)"
+
+FETCH_LATENCY_PERCENTILES_SQL = f"""
+WITH r AS (
+  SELECT run_id, latency_ms,
+         row_number() OVER (PARTITION BY run_id ORDER BY latency_ms) AS k,
+         count(*) OVER (PARTITION BY run_id) AS n
+  FROM {_LOG})
+SELECT run_id, max(n) AS requests,
+       CAST(min(CASE WHEN k >= 0.5 * n THEN latency_ms END) AS INTEGER) AS p50_ms,
+       CAST(min(CASE WHEN k >= 0.95 * n THEN latency_ms END) AS INTEGER) AS p95_ms,
+       CAST(min(CASE WHEN k >= 0.99 * n THEN latency_ms END) AS INTEGER) AS p99_ms,
+       CAST(max(latency_ms) AS INTEGER) AS max_ms
+FROM r GROUP BY run_id
+"""
+
+PAGE_FETCH_RETRY_SQL = f"""
+WITH t AS (
+  SELECT *, status_code = 200 AND {_IS_ARRAY} AS ok,
+         CASE WHEN status_code = 200 AND {_IS_ARRAY} THEN CAST(json_array_length(body) AS INTEGER) END AS n
+  FROM {_LOG}),
+p AS (
+  SELECT run_id, page, CAST(count(DISTINCT attempt) AS INTEGER) AS attempts, bool_or(ok) AS succeeded,
+         arg_max_null(status_code, attempt) AS final_status,
+         arg_max(n, CASE WHEN ok THEN attempt END) AS records
+  FROM t GROUP BY 1, 2)
+SELECT p.run_id, page, attempts, succeeded, final_status, records,
+       NOT succeeded AND attempts >= r.max_attempts AS exhausted
+FROM p LEFT JOIN refresh_runs r USING (run_id)
+"""
+
+RUN_HEALTH_REPORT_SQL = f"""
+WITH t AS (
+  SELECT *, status_code = 200 AND {_IS_ARRAY} AS ok,
+         CASE WHEN status_code = 200 AND {_IS_ARRAY} THEN json_array_length(body) END AS n
+  FROM {_LOG}),
+pg AS (
+  SELECT run_id, page, bool_or(ok) AS succeeded, count(DISTINCT attempt) AS attempts,
+         arg_max(n, CASE WHEN ok THEN attempt END) AS records
+  FROM t GROUP BY 1, 2),
+per AS (
+  SELECT run_id, count(DISTINCT response_id) AS requests,
+         count(DISTINCT CASE WHEN NOT ok THEN response_id END) AS failed,
+         min(requested_at) AS first_request, max(requested_at) AS last_request
+  FROM t GROUP BY 1)
+SELECT per.run_id,
+       (SELECT count(*) FROM pg WHERE pg.run_id = per.run_id AND pg.records > 0) AS pages,
+       requests, failed,
+       (SELECT count(*) FROM pg JOIN refresh_runs r USING (run_id)
+         WHERE pg.run_id = per.run_id AND NOT pg.succeeded AND pg.attempts >= r.max_attempts) AS exhausted,
+       coalesce((SELECT CAST(sum(records) AS BIGINT) FROM pg WHERE pg.run_id = per.run_id), 0) AS records,
+       first_request, last_request,
+       CAST(floor((epoch_us(last_request) - epoch_us(r.started_at)) / 1000000.0) AS BIGINT) AS duration_seconds
+FROM per LEFT JOIN refresh_runs r USING (run_id)
+"""

@@ -178,3 +178,12 @@ SELECT CAST(floor(lat) AS INTEGER) AS lat_cell, CAST(floor(lon) AS INTEGER) AS l
        count(*) AS rows, count(DISTINCT id) AS distinct_ids
 FROM {_PARSED} WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
 """
+
+COORDINATE_IMPUTATION_SQL = f"""
+WITH p AS (SELECT *, coalesce(state_province, 'UNKNOWN') AS s FROM {_PARSED}),
+m AS (SELECT country, s, city, avg(lat) AS la, avg(lon) AS lo, count(*) AS n FROM p
+      WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.run_id, p.page, p.position, p.id, m.la AS latitude, m.lo AS longitude, coalesce(m.n, 0) AS source_rows
+FROM p LEFT JOIN m ON p.country IS NOT DISTINCT FROM m.country AND p.s = m.s AND p.city IS NOT DISTINCT FROM m.city
+WHERE p.lat IS NULL OR p.lon IS NULL
+"""

@@ -277,3 +277,44 @@ SELECT id, first_run_id, last_run_id, v.name AS name, v.brewery_type AS brewery_
        v.latitude AS latitude, v.phone AS phone, v.website_url AS website_url
 FROM g
 """
+
+_REP = """(SELECT run_id, id, arg_min(struct_pack(name, brewery_type, address_1, address_2, address_3, city,
+           state_province, postal_code, country, longitude, latitude, phone, website_url, state, street),
+           struct_pack(f := fetched_at, p := page, q := position)) AS c
+   FROM directory_entries WHERE id IS NOT NULL GROUP BY 1, 2)"""
+_SEQ = """(SELECT run_id, row_number() OVER (ORDER BY run_id) - 1 AS idx, lead(run_id) OVER (ORDER BY run_id) AS next_run
+   FROM (SELECT DISTINCT run_id FROM directory_entries WHERE id IS NOT NULL))"""
+
+DAILY_CHANGE_COUNTS_SQL = f"""
+WITH rep AS {_REP}, seq AS {_SEQ},
+prev AS (SELECT s.next_run AS run_id, r.id, r.c AS pc FROM rep r JOIN seq s USING (run_id) WHERE s.next_run IS NOT NULL),
+j AS (SELECT coalesce(rep.run_id, prev.run_id) AS run_id, rep.c, prev.pc
+      FROM rep FULL OUTER JOIN prev ON rep.run_id = prev.run_id AND rep.id = prev.id)
+SELECT run_id, count(CASE WHEN pc IS NULL THEN 1 END) AS added, count(CASE WHEN c IS NULL THEN 1 END) AS removed,
+       count(CASE WHEN c IS NOT NULL AND pc IS NOT NULL AND c IS DISTINCT FROM pc THEN 1 END) AS changed,
+       count(CASE WHEN c IS NOT DISTINCT FROM pc AND c IS NOT NULL THEN 1 END) AS unchanged
+FROM j WHERE run_id <> (SELECT min(run_id) FROM seq) GROUP BY run_id
+"""
+
+ENTITY_HISTORY_SCD2_SQL = f"""
+WITH rep AS {_REP}, seq AS {_SEQ},
+x AS (SELECT rep.*, seq.idx,
+        CASE WHEN lag(idx) OVER w = idx - 1 AND lag(c) OVER w IS NOT DISTINCT FROM c THEN 0 ELSE 1 END AS nv
+      FROM rep JOIN seq USING (run_id) WINDOW w AS (PARTITION BY id ORDER BY idx)),
+v AS (SELECT *, sum(nv) OVER (PARTITION BY id ORDER BY idx) AS version FROM x)
+SELECT id, min(run_id) AS valid_from_run, max(run_id) AS valid_to_run,
+       max(run_id) = (SELECT max(run_id) FROM seq) AS is_current,
+       any_value(c.name) AS name, any_value(c.brewery_type) AS brewery_type, any_value(c.address_1) AS address_1,
+       any_value(c.city) AS city, any_value(c.state_province) AS state_province, any_value(c.postal_code) AS postal_code,
+       any_value(c.country) AS country, any_value(c.longitude) AS longitude, any_value(c.latitude) AS latitude,
+       any_value(c.phone) AS phone, any_value(c.website_url) AS website_url
+FROM v GROUP BY id, version
+"""
+
+TYPE_TRANSITION_MATRIX_SQL = f"""
+WITH rep AS {_REP}, seq AS {_SEQ},
+t AS (SELECT run_id, id, lower(regexp_replace(c.brewery_type, '^\\s+|\\s+$', '', 'g')) AS t FROM rep),
+prev AS (SELECT s.next_run AS run_id, t.id, t.t AS from_type FROM t JOIN seq s USING (run_id) WHERE s.next_run IS NOT NULL)
+SELECT from_type, t.t AS to_type, count(*) AS transitions
+FROM prev JOIN t USING (run_id, id) WHERE from_type IS DISTINCT FROM t.t GROUP BY 1, 2
+"""

@@ -282,3 +282,12 @@ LONG_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
     f"FROM directory_entries WHERE length({f}) > 1000"
     for f in RECORD_FIELDS
 )
+
+DUPLICATE_ID_REPORT_SQL = """
+SELECT run_id, id, count(*) AS rows, list_sort(list(DISTINCT page)) AS pages,
+       count(*) - count(DISTINCT (id, run_id, fetched_at, page, position, name, brewery_type, address_1, address_2,
+             address_3, city, state_province, postal_code, country, longitude, latitude, phone, website_url, state, street)) AS exact_repeats,
+       count(DISTINCT (name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code, country,
+             longitude, latitude, phone, website_url, state, street)) AS variants
+FROM directory_entries WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -29,6 +29,16 @@ CASES = [
     (fetch_log.run_fetch_error_summary, fetch_log.FETCH_ERROR_SUMMARY_SQL),
     (fetch_log.run_page_record_counts, fetch_log.PAGE_RECORD_COUNTS_SQL),
     (history.run_latest_entries_dedup, history.LATEST_ENTRIES_DEDUP_SQL),
+    (fetch_log.run_fetch_latency_percentiles, fetch_log.FETCH_LATENCY_PERCENTILES_SQL),
+    (fetch_log.run_page_fetch_retry, fetch_log.PAGE_FETCH_RETRY_SQL),
+    (fetch_log.run_run_health_report, fetch_log.RUN_HEALTH_REPORT_SQL),
+    (history.run_daily_change_counts, history.DAILY_CHANGE_COUNTS_SQL),
+    (history.run_entity_history_scd2, history.ENTITY_HISTORY_SCD2_SQL),
+    (history.run_type_transition_matrix, history.TYPE_TRANSITION_MATRIX_SQL),
+    (quality.run_duplicate_id_report, quality.DUPLICATE_ID_REPORT_SQL),
+    (geo.run_coordinate_imputation, geo.COORDINATE_IMPUTATION_SQL),
+    (entities.run_website_domain_counts, entities.WEBSITE_DOMAIN_COUNTS_SQL),
+    (entities.run_multi_state_chains, entities.MULTI_STATE_CHAINS_SQL),
     (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
     (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
