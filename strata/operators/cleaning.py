@@ -121,3 +121,13 @@ __all__ = [
     "invalid_coordinate_reason",
     "location_filter",
 ]
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+CAST_COORDINATES_SQL = r"""
+SELECT run_id, page, position, id,
+       CAST(regexp_replace(latitude, '^\s+|\s+$', '', 'g') AS DOUBLE) AS latitude,
+       CAST(regexp_replace(longitude, '^\s+|\s+$', '', 'g') AS DOUBLE) AS longitude
+FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries)
+"""

@@ -187,3 +187,24 @@ SELECT p.run_id, p.page, p.position, p.id, m.la AS latitude, m.lo AS longitude,
 FROM p LEFT JOIN m ON p.country IS NOT DISTINCT FROM m.country AND p.s = m.s AND p.city IS NOT DISTINCT FROM m.city
 WHERE p.lat IS NULL OR p.lon IS NULL
 """
+
+NEARBY_PAIRS_SQL = f"""
+WITH rep AS (
+  SELECT id, arg_min(struct_pack(la := latitude, lo := longitude), struct_pack(f := fetched_at, p := page, q := position)) AS v
+  FROM directory_entries WHERE id IS NOT NULL AND run_id = (SELECT max(run_id) FROM directory_entries) GROUP BY id),
+pts AS (
+  SELECT id,
+    CASE WHEN regexp_matches(regexp_replace(v.la, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(v.la, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS lat,
+    CASE WHEN regexp_matches(regexp_replace(v.lo, '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN CAST(regexp_replace(v.lo, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS lon
+  FROM rep),
+ok AS (SELECT * FROM pts WHERE lat IS NOT NULL AND lon IS NOT NULL),
+d AS (
+  SELECT a.id AS id_a, b.id AS id_b,
+         2 * {EARTH_RADIUS_M} * asin(sqrt(least(1.0,
+           pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_m
+  FROM ok a JOIN ok b ON a.id < b.id)
+SELECT * FROM d WHERE distance_m <= 100.0
+"""

@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 from strata import lake
 from strata.operators.cleaning import clean_records
 from strata.plans.jobs import (
+    GOLD_JOB_SQL,
     JSON_WRITE_OPTIONS,
+    SILVER_JOB_SQL,
+    clean_rows_sql,
     read_gold,
     read_silver,
     summarize,
@@ -197,3 +200,26 @@ def run_layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.octet_length("content").cast("bigint").alias("length"),
         F.md5("content").alias("content_md5"),
     )
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+
+BRONZE_JSON_SINK_SQL = """
+SELECT id, name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code,
+       country, longitude, latitude, phone, website_url, state, street
+FROM directory_entries WHERE run_id = (SELECT max(run_id) FROM directory_entries)
+"""
+
+SILVER_PARTITIONED_SINK_SQL = SILVER_JOB_SQL
+
+GOLD_PARQUET_SINK_SQL = GOLD_JOB_SQL
+
+CSV_EXPORT_ROUNDTRIP_SQL = clean_rows_sql("run_id = (SELECT max(run_id) FROM directory_entries)", read_back=False)
+
+LAYER_WRITE_SQL = """
+SELECT substr(path, 6) AS target, length, md5(content) AS content_md5
+FROM layer_files
+WHERE starts_with(path, 'lake/silver/') AND ends_with(path, '.parquet')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from strata.functions.coordinates import coordinate_is_valid
 from strata.lake import _jvm_path
 from strata.operators.cleaning import clean_records, invalid_coordinate_reason
+from strata.plans.jobs import clean_rows_sql
 from strata.schemas import CLEAN_SCHEMA, GROUP_KEYS, PARTITION_KEY, RECORD_FIELDS
 from strata.session import fresh_dir
 from strata.tables import load_table
@@ -199,3 +200,39 @@ def run_silver_partition_stats(spark: SparkSession, tables_dir: str) -> DataFram
             "missing_coordinates"
         ),
     )
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+
+_DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _valid_sql(c: str) -> str:
+    return f"({c} IS NULL OR regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), {_DEC}))"
+
+
+_GOOD_RUNS = f"""run_id NOT IN (SELECT DISTINCT run_id FROM directory_entries
+                     WHERE NOT ({_valid_sql('latitude')} AND {_valid_sql('longitude')}))"""
+
+INCREMENTAL_SILVER_REFRESH_SQL = clean_rows_sql(_GOOD_RUNS, read_back=True, extra="run_id, ")
+
+HISTORY_BACKFILL_SQL = f"""
+SELECT c.run_id, r.run_date, brewery_type, city, state_province, country, count(id) AS brewery_count
+FROM ({INCREMENTAL_SILVER_REFRESH_SQL}) c LEFT JOIN refresh_runs r USING (run_id)
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+COORDINATE_QUARANTINE_SQL = f"""
+SELECT run_id, page, position, id, latitude, longitude,
+       CASE WHEN NOT {_valid_sql('latitude')} AND NOT {_valid_sql('longitude')} THEN 'both'
+            WHEN NOT {_valid_sql('latitude')} THEN 'latitude' ELSE 'longitude' END AS reason
+FROM directory_entries WHERE NOT ({_valid_sql('latitude')} AND {_valid_sql('longitude')})
+"""
+
+SILVER_PARTITION_STATS_SQL = f"""
+SELECT state_province, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+       count(CASE WHEN id IS NULL THEN 1 END) AS null_ids,
+       count(CASE WHEN latitude IS NULL OR longitude IS NULL THEN 1 END) AS missing_coordinates
+FROM ({clean_rows_sql("run_id = (SELECT max(run_id) FROM directory_entries)", read_back=True)}) GROUP BY 1
+"""

@@ -200,3 +200,36 @@ def run_location_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = latest_run(load_table(spark, tables_dir, "directory_entries"))
     write_silver(clean_records(raw), root)
     return location_filter(read_silver(spark, root), "UNKNOWN", "micro")
+
+
+# ---- DuckDB SQL stating the same results over the input tables, for tests
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def clean_rows_sql(where: str, read_back: bool, extra: str = "") -> str:
+    """Clean rows of directory_entries matching `where`; with `read_back`, as a partitioned
+    write reads them back (an empty state_province becomes NULL)."""
+    state = "coalesce(state_province, 'UNKNOWN')"
+    if read_back:
+        state = f"nullif({state}, '')"
+    return f"""SELECT {extra}id, name, brewery_type, address_1, address_2, address_3, city,
+       {state} AS state_province, postal_code, country,
+       CAST({_TRIM.format(c='longitude')} AS DOUBLE) AS longitude,
+       CAST({_TRIM.format(c='latitude')} AS DOUBLE) AS latitude,
+       phone, website_url, state, street
+FROM directory_entries WHERE {where}"""
+
+
+_LATEST_RUN = "run_id = (SELECT max(run_id) FROM directory_entries)"
+
+SILVER_JOB_SQL = clean_rows_sql(_LATEST_RUN, read_back=True)
+
+GOLD_JOB_SQL = f"""
+SELECT brewery_type, city, state_province, country, count(id) AS brewery_count
+FROM ({SILVER_JOB_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
+LOCATION_FILTER_SQL = f"""
+SELECT * FROM ({SILVER_JOB_SQL}) WHERE state_province = 'UNKNOWN' AND brewery_type = 'micro'
+"""

@@ -240,3 +240,26 @@ def run_streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFra
     q = run_stream(landing_stream(stream_table(spark, tables_dir, "page_responses")), f"{work}/sink", f"{work}/checkpoint", mode="append")
     q.awaitTermination()
     return read_landing(spark, f"{work}/sink")
+
+
+# ---- DuckDB SQL stating the same final results over the input tables, for tests
+
+STREAMING_GOLD_COUNTS_SQL = """
+SELECT run_id, brewery_type, city, coalesce(state_province, 'UNKNOWN') AS state_province, country,
+       count(id) AS brewery_count
+FROM directory_entries GROUP BY 1, 2, 3, 4, 5
+"""
+
+_ON_TIME = """(SELECT e.* FROM directory_entries e JOIN refresh_runs r USING (run_id)
+   WHERE epoch_us(e.fetched_at) <= epoch_us(r.started_at) + CAST(21600000000 AS BIGINT))"""
+
+STREAMING_ENTRY_DEDUP_SQL = f"""
+SELECT run_id, id, min(fetched_at) AS first_fetched_at, count(*) AS rows
+FROM {_ON_TIME} WHERE id IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_HOURLY_FETCH_COUNTS_SQL = f"""
+SELECT run_id, make_timestamp(CAST(floor(epoch_us(fetched_at) / 3600000000.0) AS BIGINT) * 3600000000) AS window_start,
+       count(*) AS rows, count(id) AS ids
+FROM {_ON_TIME} GROUP BY 1, 2
+"""

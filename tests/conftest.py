@@ -72,3 +72,23 @@ def duckdb_rows(tables_dir, sql):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
     return con.execute(sql).fetchall()
+
+
+def _key(row):
+    return tuple(repr(round(v, 6)) if isinstance(v, float) else repr(v) for v in row)
+
+
+def same_rows(got, want, rel=1e-9):
+    """Multiset equality of rows; floats equal within a relative tolerance."""
+    a = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
+    b = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True

@@ -2,9 +2,11 @@
 
 import pytest
 
-from strata.operators import entities, fetch_log, geo, history, quality, summary
+from strata.operators import cleaning, entities, fetch_log, geo, history, quality, summary
+from strata.plans import exports, history_jobs, jobs
+from strata.streaming import ingest
 from strata.sources import listing
-from tests.conftest import duckdb_rows, normalized
+from tests.conftest import duckdb_rows, normalized, same_rows
 
 CASES = [
     (summary.run_count_by_type_location, summary.COUNT_BY_TYPE_LOCATION_SQL),
@@ -39,6 +41,23 @@ CASES = [
     (geo.run_coordinate_imputation, geo.COORDINATE_IMPUTATION_SQL),
     (entities.run_website_domain_counts, entities.WEBSITE_DOMAIN_COUNTS_SQL),
     (entities.run_multi_state_chains, entities.MULTI_STATE_CHAINS_SQL),
+    (jobs.run_silver_job, jobs.SILVER_JOB_SQL),
+    (jobs.run_gold_job, jobs.GOLD_JOB_SQL),
+    (jobs.run_location_filter, jobs.LOCATION_FILTER_SQL),
+    (exports.run_bronze_json_sink, exports.BRONZE_JSON_SINK_SQL),
+    (exports.run_silver_partitioned_sink, exports.SILVER_PARTITIONED_SINK_SQL),
+    (exports.run_gold_parquet_sink, exports.GOLD_PARQUET_SINK_SQL),
+    (exports.run_csv_export_roundtrip, exports.CSV_EXPORT_ROUNDTRIP_SQL),
+    (exports.run_layer_write, exports.LAYER_WRITE_SQL),
+    (history_jobs.run_incremental_silver_refresh, history_jobs.INCREMENTAL_SILVER_REFRESH_SQL),
+    (history_jobs.run_history_backfill, history_jobs.HISTORY_BACKFILL_SQL),
+    (history_jobs.run_coordinate_quarantine, history_jobs.COORDINATE_QUARANTINE_SQL),
+    (history_jobs.run_silver_partition_stats, history_jobs.SILVER_PARTITION_STATS_SQL),
+    (ingest.run_streaming_gold_counts, ingest.STREAMING_GOLD_COUNTS_SQL),
+    (ingest.run_streaming_entry_dedup, ingest.STREAMING_ENTRY_DEDUP_SQL),
+    (ingest.run_streaming_hourly_fetch_counts, ingest.STREAMING_HOURLY_FETCH_COUNTS_SQL),
+    (geo.run_nearby_pairs, geo.NEARBY_PAIRS_SQL),
+    (cleaning.run_cast_coordinates, cleaning.CAST_COORDINATES_SQL),
     (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
     (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
@@ -50,7 +69,7 @@ CASES = [c for c in CASES if c[0] is not None]
 def test_matches_duckdb_sql(spark, tables, query, sql):
     got = query(spark, tables).collect()
     want = duckdb_rows(tables, sql)
-    assert normalized(got) == normalized(want)
+    assert same_rows(got, want), (normalized(got)[:5], normalized(want)[:5])
 
 
 def test_fill_partition_key_matches_sql(spark, tables):
