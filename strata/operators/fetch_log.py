@@ -15,7 +15,6 @@ from strata.sources.responses import (
     enforce_record_schema,
     page_objects,
     paged_scan,
-    valid_pages,
     with_elements,
 )
 from strata.tables import load_table
@@ -32,6 +31,46 @@ def outcome() -> F.Column:
     )
 
 
+def request_table(responses: DataFrame) -> DataFrame:
+    """One small row per distinct request: run_id, page, attempt, response_id, requested_at,
+    status_code, per_page, valid and records (array length of a valid body).
+
+    Bodies are parsed once, in the map tasks; only these small columns are shuffled when
+    copies of a request are dropped.
+    """
+    return (
+        with_elements(responses)
+        .select(
+            "run_id",
+            "page",
+            "attempt",
+            "response_id",
+            "requested_at",
+            "status_code",
+            "per_page",
+            "valid",
+            F.when(F.col("valid"), F.size("elements")).alias("records"),
+        )
+        .dropDuplicates(["response_id"])
+    )
+
+
+def page_summary(requests: DataFrame) -> DataFrame:
+    """Per (run_id, page): attempts, success, final status, the highest valid attempt's
+    records and per_page, request counts and request times, in one aggregation."""
+    valid_attempt = F.when(F.col("valid"), F.col("attempt"))
+    return requests.groupBy("run_id", "page").agg(
+        F.size(F.collect_set("attempt")).cast("int").alias("attempts"),
+        F.max(F.col("valid").cast("int")).cast("boolean").alias("succeeded"),
+        F.max_by("status_code", "attempt").alias("final_status"),
+        F.max_by(F.struct("records", "per_page"), valid_attempt).alias("best"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(~F.col("valid"), 1)).alias("failed"),
+        F.min("requested_at").alias("first_request"),
+        F.max("requested_at").alias("last_request"),
+    )
+
+
 def fetch_error_summary(responses: DataFrame) -> DataFrame:
     """Per run and kind of failure: distinct failed requests and distinct pages hit."""
     tagged = responses.select("run_id", "page", "response_id", outcome().alias("outcome"))
@@ -61,91 +100,72 @@ def fetch_latency_percentiles(responses: DataFrame) -> DataFrame:
     )
 
 
-def page_attempts(responses: DataFrame) -> DataFrame:
-    """Per (run_id, page): attempts made, whether one succeeded, and the final status."""
-    return (
-        with_elements(responses)
-        .groupBy("run_id", "page")
-        .agg(
-            F.countDistinct("attempt").cast("int").alias("attempts"),
-            F.max(F.col("valid").cast("int")).cast("boolean").alias("succeeded"),
-            F.max_by("status_code", "attempt").alias("final_status"),
-        )
-    )
-
-
 def page_fetch_retry(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run and page: attempts, success, final status, records received, exhaustion."""
-    att = page_attempts(responses)
-    got = valid_pages(responses).select("run_id", "page", F.col("records").cast("int").alias("records"))
-    limits = runs.select("run_id", "max_attempts")
-    return (
-        att.join(got, ["run_id", "page"], "left")
-        .join(limits, "run_id", "left")
-        .select(
-            "run_id",
-            "page",
-            "attempts",
-            "succeeded",
-            "final_status",
-            "records",
-            (~F.col("succeeded") & (F.col("attempts") >= F.col("max_attempts"))).alias("exhausted"),
-        )
+    """Per run and page: attempts, success, final status, records received, exhaustion.
+
+    The run table has one row per daily run and is broadcast.
+    """
+    pages = page_summary(request_table(responses))
+    limits = F.broadcast(runs.select("run_id", "max_attempts"))
+    return pages.join(limits, "run_id", "left").select(
+        "run_id",
+        "page",
+        "attempts",
+        "succeeded",
+        "final_status",
+        F.col("best.records").cast("int").alias("records"),
+        (~F.col("succeeded") & (F.col("attempts") >= F.col("max_attempts"))).alias("exhausted"),
     )
 
 
 def page_record_counts(responses: DataFrame) -> DataFrame:
     """Per run and page with a valid response: records delivered and short/empty flags."""
-    vp = valid_pages(responses)
-    return vp.select(
+    pages = page_summary(request_table(responses)).where(F.col("succeeded"))
+    return pages.select(
         "run_id",
         "page",
-        F.col("records").cast("int").alias("records"),
-        "per_page",
-        (F.col("records") < F.col("per_page")).alias("is_short"),
-        (F.col("records") == 0).alias("is_empty"),
+        F.col("best.records").cast("int").alias("records"),
+        F.col("best.per_page").alias("per_page"),
+        (F.col("best.records") < F.col("best.per_page")).alias("is_short"),
+        (F.col("best.records") == 0).alias("is_empty"),
     )
 
 
 def run_health(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Per logged run: pages delivered, requests, failures, exhausted pages, records and
-    duration from the run's start to its last request."""
-    tagged = with_elements(responses)
-    per_run = tagged.groupBy("run_id").agg(
-        F.countDistinct("response_id").alias("requests"),
-        F.countDistinct(F.when(~F.col("valid"), F.col("response_id"))).alias("failed"),
-        F.min("requested_at").alias("first_request"),
-        F.max("requested_at").alias("last_request"),
-    )
-    vp = valid_pages(responses).groupBy("run_id").agg(
-        F.count(F.when(F.col("records") > 0, 1)).alias("pages"),
-        F.sum("records").cast("bigint").alias("records"),
+    duration from the run's start to its last request.
+
+    One pass: requests -> per-page summary -> per-run totals; the run table (one row per daily
+    run) is broadcast.
+    """
+    pages = page_summary(request_table(responses)).join(
+        F.broadcast(runs.select("run_id", "max_attempts", "started_at")), "run_id", "left"
     )
-    att = page_attempts(responses).join(runs.select("run_id", "max_attempts"), "run_id", "left")
-    exhausted = att.groupBy("run_id").agg(
-        F.count(
-            F.when(~F.col("succeeded") & (F.col("attempts") >= F.col("max_attempts")), 1)
-        ).alias("exhausted")
+    exhausted = ~F.col("succeeded") & (F.col("attempts") >= F.col("max_attempts"))
+    per_run = pages.groupBy("run_id").agg(
+        F.count(F.when(F.col("best.records") > 0, 1)).alias("pages"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("failed").cast("bigint").alias("failed"),
+        F.count(F.when(exhausted, 1)).alias("exhausted"),
+        F.coalesce(F.sum("best.records"), F.lit(0)).cast("bigint").alias("records"),
+        F.min("first_request").alias("first_request"),
+        F.max("last_request").alias("last_request"),
+        F.first("started_at").alias("started_at"),
     )
-    return (
-        per_run.join(vp, "run_id", "left")
-        .join(exhausted, "run_id", "left")
-        .join(runs.select("run_id", "started_at"), "run_id", "left")
-        .select(
-            "run_id",
-            F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-            "requests",
-            "failed",
-            F.coalesce("exhausted", F.lit(0)).cast("bigint").alias("exhausted"),
-            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-            "first_request",
-            "last_request",
-            F.floor(
-                (F.unix_micros("last_request") - F.unix_micros("started_at")) / F.lit(1_000_000)
-            )
-            .cast("bigint")
-            .alias("duration_seconds"),
+    return per_run.select(
+        "run_id",
+        "pages",
+        "requests",
+        "failed",
+        "exhausted",
+        "records",
+        "first_request",
+        "last_request",
+        F.floor(
+            (F.unix_micros("last_request") - F.unix_micros("started_at")) / F.lit(1_000_000)
         )
+        .cast("bigint")
+        .alias("duration_seconds"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata import lake
 from strata.functions.json_records import record_fields
 from strata.operators.cleaning import clean_records, location_filter
-from strata.operators.summary import count_by_type_location, summary_order
+from strata.operators.summary import summary_order
 from strata.schemas import (
     CLEAN_SCHEMA,
     GROUP_KEYS,
