@@ -92,3 +92,14 @@ def test_summary_cases(spark):
     assert (out[0].city, out[0].brewery_type) == ("Denver", "micro")
     empty = count_by_type_location(df.where(F.lit(False)).drop("name"))
     assert empty.count() == 0 and "brewery_count" in empty.columns
+
+
+def test_failed_stage_stops_later_stages_and_keeps_layers(spark, tmp_root):
+    good = json.dumps([{"id": "1", "brewery_type": "micro", "city": "A", "latitude": "1.5"}])
+    bad = json.dumps([{"id": "2", "brewery_type": "nano", "city": "B", "latitude": "N/A"}])
+    medallion_refresh(spark, log(spark, [(1, 1, 200, good), (2, 1, 200, "[]")], run_id=1), tmp_root)
+    gold_before = read_gold(spark, tmp_root).collect()
+    with pytest.raises(Exception):
+        medallion_refresh(spark, log(spark, [(1, 1, 200, bad), (2, 1, 200, "[]")], run_id=2), tmp_root)
+    assert [r["id"] for r in read_silver(spark, tmp_root).collect()] == ["1"]
+    assert read_gold(spark, tmp_root).collect() == gold_before
