@@ -72,6 +72,23 @@ def test_matches_duckdb_sql(spark, tables, query, sql):
     assert same_rows(got, want), (normalized(got)[:5], normalized(want)[:5])
 
 
+# The small copy of the tables with NULLs, repeated rows and repeated keys. Left out: queries
+# whose representative row may tie on (fetched_at, page, position) with different content
+# there; the library breaks such ties by content, the SQL picks any of the tied rows.
+TIED_CHOICE = {"run_daily_change_counts", "run_entity_history_scd2", "run_type_transition_matrix"}
+ODD_CASES = [c for c in CASES if c[0].__name__ not in {"run_cast_coordinates"} | TIED_CHOICE]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, query, sql):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    got = query(spark, odd).collect()
+    want = duckdb_rows(odd, sql)
+    assert same_rows(got, want), (normalized(got)[:5], normalized(want)[:5])
+
+
 def test_fill_partition_key_matches_sql(spark, tables):
     from strata.operators import cleaning
 
