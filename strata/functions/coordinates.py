@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Decimal number with optional sign, point and exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Leading or trailing white space, Unicode white space included (no-break space, NEL, ...).
+SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -20,7 +23,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_space(c: str | Column) -> Column:
     """The text with leading and trailing white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), SURROUNDING_SPACE, "")
 
 
 def coordinate_is_valid(c: str | Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.coordinates import strip_space
 from strata.schemas import UNKNOWN_STATE
 
 
@@ -28,7 +29,7 @@ def phone_digits(c: str | Column = "phone") -> Column:
 
 def canonical_type(c: str | Column = "brewery_type") -> Column:
     """brewery_type trimmed of surrounding white space and lower-cased; NULL stays NULL."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.lower(strip_space(_col(c)))
 
 
 def website_host(c: str | Column = "website_url") -> Column:
@@ -36,7 +37,7 @@ def website_host(c: str | Column = "website_url") -> Column:
 
     An empty result is returned as NULL so that callers can skip it.
     """
-    s = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    s = F.lower(strip_space(_col(c)))
     s = F.regexp_replace(s, r"^https?://", "")
     s = F.regexp_extract(s, r"^([^/?#:]*)", 1)
     s = F.regexp_replace(s, r"^www\.", "")

@@ -16,6 +16,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringI
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.coordinates import strip_space
 from strata.functions.text import canonical_type
 from strata.operators.history import representative_rows
 from strata.schemas import PARTITION_KEY
@@ -32,7 +33,7 @@ def feature_text(df: DataFrame) -> DataFrame:
     """One text column holding the words the model sees: the words of the name and, as
     tokens of their own, the name's last two words (the kind of business is usually named
     last)."""
-    name = F.lower(F.regexp_replace(F.coalesce(F.col("name"), F.lit("")), r"^\s+|\s+$", ""))
+    name = F.lower(strip_space(F.coalesce(F.col("name"), F.lit(""))))
     words = F.split(name, r"[^\p{L}\p{N}]+")
     n = F.size(words)
     tail = F.concat_ws(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.coordinates import parse_coordinate
+from strata.functions.coordinates import parse_coordinate, strip_space
 from strata.functions.text import canonical_type, fill_state, phone_digits
 from strata.schemas import CONTENT_FIELDS, PARTITION_KEY, RECORD_FIELDS
 from strata.tables import latest_run, load_table
@@ -14,7 +14,7 @@ LATE_AFTER_SECONDS = 6 * 3600
 
 
 def _present(c: str) -> F.Column:
-    return F.col(c).isNotNull() & (F.regexp_replace(F.col(c), r"^\s+|\s+$", "") != "")
+    return F.col(c).isNotNull() & (strip_space(F.col(c)) != "")
 
 
 def address_completeness(records: DataFrame) -> DataFrame:
