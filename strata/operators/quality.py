@@ -291,3 +291,28 @@ SELECT run_id, id, count(*) AS rows, list_sort(list(DISTINCT page)) AS pages,
              longitude, latitude, phone, website_url, state, street)) AS variants
 FROM directory_entries WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def page_overlap(entries: DataFrame) -> DataFrame:
+    """Per run and page: distinct ids that are served again on the next page of the same run,
+    the mark of a listing that shifted while it was being paged through."""
+    ids = entries.where(F.col("id").isNotNull()).select("run_id", "page", "id").distinct()
+    following = ids.select("run_id", (F.col("page") - 1).alias("page"), "id")
+    return (
+        ids.join(following, ["run_id", "page", "id"], "left_semi")
+        .groupBy("run_id", "page")
+        .agg(F.count(F.lit(1)).alias("repeated_on_next_page"))
+    )
+
+
+def run_page_overlap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids repeated on the following page, per run and page."""
+    return page_overlap(_entries(spark, tables_dir))
+
+
+PAGE_OVERLAP_REPORT_SQL = """
+WITH ids AS (SELECT DISTINCT run_id, page, id FROM directory_entries WHERE id IS NOT NULL)
+SELECT a.run_id, a.page, count(*) AS repeated_on_next_page
+FROM ids a WHERE EXISTS (SELECT 1 FROM ids b WHERE b.run_id = a.run_id AND b.page = a.page + 1 AND b.id = a.id)
+GROUP BY 1, 2
+"""
