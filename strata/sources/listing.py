@@ -311,7 +311,11 @@ def auto_format_scan(listing: DataFrame) -> DataFrame:
     ship_package(listing.sparkSession)
     ext = extension()
     fmt = F.when(ext.isin("json", "parquet", "csv"), ext).otherwise(F.lit("binary"))
-    return listing.select("path", fmt.alias("format"), "content").mapInPandas(_probe_batches, AUTO_OUTPUT)
+    # Bytes of files read as binary are not needed to describe them, so they stay in the JVM.
+    content = F.when(fmt != "binary", F.col("content"))
+    return listing.select("path", fmt.alias("format"), content.alias("content")).mapInPandas(
+        _probe_batches, AUTO_OUTPUT
+    )
 
 
 # ---- entry points over the input tables ---------------------------------------------------
