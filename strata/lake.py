@@ -43,7 +43,8 @@ def check_layer(layer: str) -> str:
     return layer
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for `path`, for metadata calls made on Spark's driver."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -51,7 +52,7 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def _slot_sequence(spark: SparkSession, slot_path: str) -> int | None:
-    fs, p = _jvm_path(spark, slot_path)
+    fs, p = hadoop_path(spark, slot_path)
     if not fs.exists(p):
         return None
     best = None
@@ -110,7 +111,7 @@ def write_dataset(
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
     rows = obs.get.get("rows", 0)
-    fs, p = _jvm_path(spark, f"{target}/_COMMITTED-{seq + 1:012d}")
+    fs, p = hadoop_path(spark, f"{target}/_COMMITTED-{seq + 1:012d}")
     fs.create(p, False).close()
     return target, int(rows)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.coordinates import coordinate_is_valid
-from strata.lake import _jvm_path
+from strata.lake import hadoop_path
 from strata.operators.cleaning import clean_records, invalid_coordinate_reason
 from strata.plans.jobs import clean_rows_sql
 from strata.schemas import CLEAN_SCHEMA, GROUP_KEYS, PARTITION_KEY, RECORD_FIELDS
@@ -39,7 +39,7 @@ def runs_with_bad_coordinates(entries: DataFrame) -> list[int]:
 
 def read_clean_history(spark: SparkSession, path: str) -> DataFrame:
     """Clean history read back with its schema (partition values as text, not inferred)."""
-    fs, p = _jvm_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return spark.createDataFrame([], RUN_CLEAN_SCHEMA).select("run_id", *RECORD_FIELDS)
     return spark.read.schema(RUN_CLEAN_SCHEMA).parquet(path).select("run_id", *RECORD_FIELDS)
@@ -84,7 +84,7 @@ def history_backfill(
 
 def completed_runs(spark: SparkSession, marker_dir: str) -> set[int]:
     """Runs whose clean history was fully written (one zero-byte marker file per run)."""
-    fs, p = _jvm_path(spark, marker_dir)
+    fs, p = hadoop_path(spark, marker_dir)
     if not fs.exists(p):
         return set()
     done = set()
@@ -96,7 +96,7 @@ def completed_runs(spark: SparkSession, marker_dir: str) -> set[int]:
 
 
 def _mark_complete(spark: SparkSession, marker_dir: str, run_id: int) -> None:
-    fs, p = _jvm_path(spark, f"{marker_dir}/run_id={run_id}")
+    fs, p = hadoop_path(spark, f"{marker_dir}/run_id={run_id}")
     fs.create(p, True).close()
 
 
