@@ -107,3 +107,25 @@ def test_summary_written_twice_keeps_one_sorted_copy(spark, tmp_root):
     assert first == second and len(second) == 3
     assert [r.brewery_count for r in second] == [2, 1, 0]
     assert [r.brewery_type for r in second] == ["micro", None, "nano"]
+
+
+def test_incremental_refresh_is_independent_of_arrival_and_restarts(spark, data_root, tmp_path):
+    import os
+
+    from strata.operators.cleaning import clean_records
+    from strata.plans.history_jobs import incremental_silver_refresh
+
+    entries = spark.read.parquet(os.path.join(data_root, "sf0.001", "directory_entries.parquet"))
+    once, _, _ = incremental_silver_refresh(spark, entries, str(tmp_path / "a"))
+    want = sorted(map(tuple, once.collect()), key=repr)
+
+    root = str(tmp_path / "b")
+    incremental_silver_refresh(spark, entries.where("run_id <= 10"), root)
+    # A stopped invocation: part of run 11's rows written, its completion never recorded.
+    part = clean_records(entries.where("run_id = 11").limit(20), keep=("run_id",), strict=False)
+    part.write.mode("append").partitionBy("run_id", "state_province").parquet(f"{root}/history/silver")
+    incremental_silver_refresh(spark, entries.where("run_id <= 20"), root)
+    history, added, _ = incremental_silver_refresh(spark, entries, root)
+    again, added_again, _ = incremental_silver_refresh(spark, entries, root)
+    assert sorted(map(tuple, history.collect()), key=repr) == want
+    assert sorted(map(tuple, again.collect()), key=repr) == want and added_again == []
