@@ -1,8 +1,11 @@
 """Jobs over many runs: backfill, incremental refresh and quarantine of bad coordinates.
 
 Run histories are Parquet datasets partitioned by run_id (and state_province for clean rows).
-Rewrites use Spark's dynamic partition overwrite, so writing some runs replaces exactly those
-runs' partitions and leaves every other run as it was.
+Writing some runs replaces exactly those runs and leaves every other run as it was: each
+processed run's directory `run_id=R` is overwritten whole (so a state that left the run leaves
+no stale partition behind), and the run-partitioned summary uses Spark's dynamic partition
+overwrite. One Spark job writes each run (a few at a time); with the history stored by run,
+each job reads only its run.
 """
 
 from __future__ import annotations
@@ -31,6 +34,34 @@ def _dynamic_write(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> N
     )
 
 
+def replace_runs(clean: DataFrame, path: str, runs: list[int], on_done=None, parallel: int = 8) -> None:
+    """Overwrites the directory of each run in `runs` with that run's clean rows, partitioned
+    by state_province; other runs' directories are not touched.
+
+    One Spark job per run, several submitted at once from driver threads so that small runs
+    share the cluster; `on_done(run)` is called after each run's job has committed.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(run: int) -> None:
+        rows = clean.where(F.col("run_id") == F.lit(run)).drop("run_id")
+        (
+            rows.hint("rebalance", PARTITION_KEY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(PARTITION_KEY)
+            .parquet(f"{path}/run_id={run}")
+        )
+        if on_done is not None:
+            on_done(run)
+
+    if not runs:
+        return
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(runs)))) as pool:
+        for future in [pool.submit(write, r) for r in runs]:
+            future.result()
+
+
 def runs_with_bad_coordinates(entries: DataFrame) -> list[int]:
     """Run ids holding coordinate text that is not a number (one small row per bad run)."""
     bad = ~coordinate_is_valid(F.col("latitude")) | ~coordinate_is_valid(F.col("longitude"))
@@ -65,7 +96,7 @@ def history_backfill(
     clean_path, summary_path = f"{root}/history/silver", f"{root}/history/gold"
     processed = [r["run_id"] for r in good.select("run_id").distinct().collect()]
     clean = clean_records(good, keep=("run_id",), strict=False)
-    _dynamic_write(clean.hint("rebalance", "run_id", PARTITION_KEY), clean_path, ("run_id", PARTITION_KEY))
+    replace_runs(clean, clean_path, processed)
     back = read_clean_history(spark, clean_path).where(F.col("run_id").isin(processed))
     counts = back.groupBy("run_id", *GROUP_KEYS).agg(F.count("id").alias("brewery_count"))
     dated = counts.join(F.broadcast(runs.select("run_id", "run_date")), "run_id", "left")
@@ -105,10 +136,10 @@ def incremental_silver_refresh(
 ) -> tuple[DataFrame, list[int], list[int]]:
     """Adds to the clean history only runs not yet complete in it.
 
-    A run is complete once its marker exists; markers are created only after Spark has
-    committed the run's partitions. A run left half-written by a stopped invocation has no
-    marker, so it is written again, and dynamic partition overwrite replaces its partial
-    partitions. Runs with unparseable coordinate text are skipped and reported.
+    A run is complete once its marker exists; a run's marker is created right after Spark has
+    committed that run's directory. A run left half-written by a stopped invocation has no
+    marker, so it is written again, overwriting its directory whole. Runs with unparseable
+    coordinate text are skipped and reported.
     Returns (clean history of complete runs, runs added now, runs rejected).
     """
     clean_path, marker_dir = f"{root}/history/silver", f"{root}/history/_complete"
@@ -119,9 +150,7 @@ def incremental_silver_refresh(
     added = sorted(r["run_id"] for r in todo.select("run_id").distinct().collect())
     if added:
         clean = clean_records(todo, keep=("run_id",), strict=False)
-        _dynamic_write(clean.hint("rebalance", "run_id", PARTITION_KEY), clean_path, ("run_id", PARTITION_KEY))
-        for r in added:
-            _mark_complete(spark, marker_dir, r)
+        replace_runs(clean, clean_path, added, on_done=lambda r: _mark_complete(spark, marker_dir, r))
     complete = sorted(done | set(added))
     history = read_clean_history(spark, clean_path).where(F.col("run_id").isin(complete))
     return history, added, rejected

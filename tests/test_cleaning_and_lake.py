@@ -129,3 +129,25 @@ def test_incremental_refresh_is_independent_of_arrival_and_restarts(spark, data_
     again, added_again, _ = incremental_silver_refresh(spark, entries, root)
     assert sorted(map(tuple, history.collect()), key=repr) == want
     assert sorted(map(tuple, again.collect()), key=repr) == want and added_again == []
+
+
+def test_backfill_of_some_runs_leaves_the_others(spark, data_root, tmp_path):
+    import os
+
+    from strata.plans.history_jobs import history_backfill
+
+    tables = os.path.join(data_root, "sf0.001")
+    entries = spark.read.parquet(os.path.join(tables, "directory_entries.parquet"))
+    runs = spark.read.parquet(os.path.join(tables, "refresh_runs.parquet"))
+    root = str(tmp_path)
+    full, rejected = history_backfill(spark, entries, runs, root)
+    full_sums = {r.run_id: r.n for r in full.groupBy("run_id").agg(F.sum("brewery_count").alias("n")).collect()}
+    # Run 3 again, with its first page missing this time.
+    changed = entries.where("run_id = 3 AND page > 1")
+    part, _ = history_backfill(spark, changed, runs, root)
+    after = spark.read.parquet(f"{root}/history/gold").groupBy("run_id").agg(F.sum("brewery_count").alias("n"))
+    after = {r.run_id: r.n for r in after.collect()}
+    want3 = changed.where("id IS NOT NULL").count()
+    assert after[3] == want3
+    assert all(after[r] == full_sums[r] for r in full_sums if r != 3)
+    assert not set(rejected) & set(after)
