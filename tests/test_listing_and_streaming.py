@@ -91,3 +91,20 @@ def test_streaming_counts_equal_batch_and_survive_restart(spark, tables, tmp_pat
     from strata.functions.text import fill_state
     want = full.withColumn("state_province", fill_state()).groupBy("run_id", "brewery_type", "city", "state_province", "country").agg(F.count("id").alias("brewery_count")).collect()
     assert normalized(got) == normalized(want)
+
+
+def test_scans_over_a_real_folder(spark, tmp_path):
+    from strata.sources.listing import binary_scan, list_files
+
+    root = tmp_path / "lake"
+    (root / "bronze").mkdir(parents=True)
+    (root / "exports").mkdir()
+    (root / "bronze" / "a.json").write_bytes(b'[{"id": "1"}, {"id": "2"}]')
+    (root / "exports" / "b.csv").write_bytes(b"id,city\n3,Denver\n")
+    (root / "bronze" / "c.bin").write_bytes(b"\x00\x01")
+    files = list_files(spark, str(root))
+    recs, rejected = json_array_scan(files)
+    assert sorted(r.id for r in recs.collect()) == ["1", "2"] and rejected.count() == 0
+    assert [(r.id, r.city) for r in csv_scan(files).collect()] == [("3", "Denver")]
+    sizes = {r.path.rsplit("/", 1)[1]: r.length for r in binary_scan(files).collect()}
+    assert sizes == {"a.json": 26, "b.csv": 17, "c.bin": 2}
