@@ -5,9 +5,10 @@ a changelog: each micro-batch's output goes to `<sink>/_batch=<id>` with overwri
 replayed after a crash replaces its own earlier attempt and nothing is duplicated or lost.
 The final table is read from the changelog (`latest_per_key` or the landing readers below).
 
-Aggregations run in update mode. Where a lateness limit exists, a watermark bounds the state;
-update mode is used rather than append because a finite stream must still deliver its last
-windows, which append mode only emits after later data moves the watermark.
+Where a lateness limit exists, a watermark bounds the state. Hourly windows run in append
+mode (each emitted once, when closed); the windows a finite stream leaves open are read from
+the checkpointed state with Spark's state data source. Per-key running results (summary
+counts, per-run dedup) run in update mode and the final table takes each key's last value.
 """
 
 from __future__ import annotations
@@ -143,17 +144,35 @@ HOURLY = T.StructType(
 
 
 def hourly_counts_stream(entries: DataFrame, runs: DataFrame) -> DataFrame:
-    """Non-late rows per run and UTC hour of receipt, with a watermark of the lateness limit."""
+    """Non-late rows per run and UTC hour of receipt, with a watermark of the lateness limit.
+
+    Run in append mode, each window is emitted once, when the watermark has passed its end
+    and it can no longer change; until then it lives in the checkpointed state.
+    """
     timed = with_run_start(entries, runs)
     on_time = timed.where(~_late(F.col("fetched_at"), F.col("started_at")))
     return (
         on_time.withWatermark("fetched_at", LATE_AFTER)
         .groupBy("run_id", F.window("fetched_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count("id").alias("ids"))
+        # sum(1) and count(id) keep distinct buffer names in the state store (see open_windows).
+        .agg(F.sum(F.lit(1)).alias("rows"), F.count("id").alias("ids"))
         .select("run_id", F.col("w.start").alias("window_start"), "rows", "ids")
     )
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the hourly query's state (not yet emitted), read with Spark's
+    state data source from the checkpoint: at the end of a finite stream these are the
+    windows the watermark has not closed."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        F.col("key.run_id").alias("run_id"),
+        F.col("key.window.start").alias("window_start"),
+        F.col("value.sum").cast("bigint").alias("rows"),
+        F.col("value.count").cast("bigint").alias("ids"),
+    )
+
+
 # ---- raw landing from the response log ------------------------------------------------------
 
 LANDED = T.StructType(
@@ -226,12 +245,15 @@ def run_streaming_entry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_streaming_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-late records per run and hour from the streamed raw records."""
+    """Non-late records per run and hour from the streamed raw records: the windows emitted
+    once closed, plus the windows still open when the input ends."""
     work = fresh_dir(spark, "stream")
     runs = load_table(spark, tables_dir, "refresh_runs")
-    q = run_stream(hourly_counts_stream(stream_table(spark, tables_dir, "directory_entries"), runs), f"{work}/sink", f"{work}/checkpoint")
+    stream = hourly_counts_stream(stream_table(spark, tables_dir, "directory_entries"), runs)
+    q = run_stream(stream, f"{work}/sink", f"{work}/checkpoint", mode="append")
     q.awaitTermination()
-    return latest_per_key(spark, f"{work}/sink", HOURLY, ["run_id", "window_start"])
+    emitted = read_changelog(spark, f"{work}/sink", HOURLY).drop("_batch")
+    return emitted.unionByName(open_windows(spark, f"{work}/checkpoint"))
 
 
 def run_streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
