@@ -4,7 +4,7 @@ Labels are brewery_type trimmed and lower-cased. Features are the words of the n
 strongest signal: 'Brewpub', 'Taproom', 'Contract Brewing' ...) and its last words, hashed into
 one sparse vector; a multinomial naive Bayes model is fit in
 one distributed aggregation pass (word counts per label), so training costs one scan however
-large the history grows. Ids whose last character is '0' are held out: none of
+large the history grows. Its smoothing is chosen by cross-validation on the training rows. Ids whose last character is '0' are held out: none of
 their rows is used in training, and they are the ones predicted.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +56,35 @@ def training_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def fit_type_model(train: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    stages = [
-        StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
-        RegexTokenizer(inputCol="features_text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
-        NaiveBayes(smoothing=smoothing, modelType="multinomial"),
-    ]
-    return Pipeline(stages=stages).fit(train)
+def fit_type_model(train: DataFrame, smoothing: tuple[float, ...] = (0.1, 0.3, 1.0)) -> PipelineModel:
+    """Fits the pipeline, choosing naive Bayes smoothing by 3-fold cross-validation on the
+    training rows (held-out ids are never seen).
+
+    Features are computed once and kept (memory, then disk) for the folds; each fold's fit is
+    one aggregation pass over them.
+    """
+    featurize = Pipeline(
+        stages=[
+            StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip"),
+            RegexTokenizer(inputCol="features_text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
+        ]
+    ).fit(train)
+    vectors = featurize.transform(train).select("label", "features").persist()
+    try:
+        bayes = NaiveBayes(modelType="multinomial")
+        search = CrossValidator(
+            estimator=bayes,
+            estimatorParamMaps=ParamGridBuilder().addGrid(bayes.smoothing, list(smoothing)).build(),
+            evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+            numFolds=3,
+            seed=7,
+            parallelism=len(smoothing),
+        )
+        best = search.fit(vectors).bestModel
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[*featurize.stages, best])
 
 
 def predict_types(model: PipelineModel, rows: DataFrame) -> DataFrame:
