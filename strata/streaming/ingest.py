@@ -281,7 +281,7 @@ FROM {_ON_TIME} WHERE id IS NOT NULL GROUP BY 1, 2
 """
 
 STREAMING_HOURLY_FETCH_COUNTS_SQL = f"""
-SELECT run_id, make_timestamp(CAST(floor(epoch_us(fetched_at) / 3600000000.0) AS BIGINT) * 3600000000) AS window_start,
+SELECT run_id, to_timestamp(CAST(floor(epoch_us(fetched_at) / 3600000000.0) AS BIGINT) * 3600) AS window_start,
        count(*) AS rows, count(id) AS ids
 FROM {_ON_TIME} GROUP BY 1, 2
 """
