@@ -132,15 +132,39 @@ def layer_json_scan(listing: DataFrame, layer: str, root: str = "lake") -> tuple
 
     The layer name is checked before anything is read.
     """
+    files = layer_files(listing, layer, "json", root)
+    return json_array_records(files), rejected_json_files(files)
+
+
+def layer_files(listing: DataFrame, layer: str, fmt: str, root: str = "lake") -> DataFrame:
+    """Files of one layer whose name (trailing '/' removed) ends in the format's extension in
+    any letter case; names starting with '_' or '.' (markers, checksums) are skipped. The
+    layer name is checked first."""
     check_layer(layer)
     name = file_name()
-    files = listing.where(
+    return listing.where(
         F.col("path").startswith(f"{root}/{layer}/")
-        & F.lower(name).endswith(".json")
+        & F.lower(name).endswith(f".{fmt}")
         & ~name.startswith("_")
         & ~name.startswith(".")
     )
-    return json_array_records(files), rejected_json_files(files)
+
+
+def layer_scan(listing: DataFrame, layer: str, fmt: str = "parquet", root: str = "lake") -> DataFrame:
+    """A whole layer read in one format: 'json' (records of each file's array), 'csv' (header
+    matched to the record fields, all text), 'parquet' (each file's stored columns) or
+    'binary' (path, time, size, digest)."""
+    if fmt == "binary":
+        check_layer(layer)
+        return binary_scan(listing.where(F.col("path").startswith(f"{root}/{layer}/")))
+    files = layer_files(listing, layer, fmt, root)
+    if fmt == "json":
+        return json_array_records(files)
+    if fmt == "csv":
+        return csv_scan(files)
+    if fmt == "parquet":
+        return parquet_file_scan(files)
+    raise ValueError(f"unsupported format {fmt!r}; expected json, csv, parquet or binary")
 
 
 # ---- CSV ----------------------------------------------------------------------------------

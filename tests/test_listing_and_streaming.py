@@ -108,3 +108,24 @@ def test_scans_over_a_real_folder(spark, tmp_path):
     assert [(r.id, r.city) for r in csv_scan(files).collect()] == [("3", "Denver")]
     sizes = {r.path.rsplit("/", 1)[1]: r.length for r in binary_scan(files).collect()}
     assert sizes == {"a.json": 26, "b.csv": 17, "c.bin": 2}
+
+
+def test_layer_scan_in_each_format(spark):
+    import pytest
+
+    from strata.lake import UnknownLayerError
+    from strata.sources.listing import layer_scan
+
+    files = [
+        ("lake/silver/state_province=A/part-0.parquet", parquet_bytes({"id": ["1", "2"]})),
+        ("lake/silver/state_province=A/_SUCCESS", b""),
+        ("lake/silver/x.csv", b"id,city\n3,B\n"),
+        ("lake/gold/y.json", b'[{"id": "9"}]'),
+    ]
+    df = listing(spark, files)
+    assert sorted(r.id for r in layer_scan(df, "silver", "parquet").collect()) == ["1", "2"]
+    assert [r.id for r in layer_scan(df, "silver", "csv").collect()] == ["3"]
+    assert layer_scan(df, "silver", "json").count() == 0
+    assert layer_scan(df, "silver", "binary").count() == 3
+    with pytest.raises(UnknownLayerError):
+        layer_scan(df, "platinum", "json")
