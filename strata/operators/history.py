@@ -318,3 +318,32 @@ prev AS (SELECT s.next_run AS run_id, t.id, t.t AS from_type FROM t JOIN seq s U
 SELECT from_type, t.t AS to_type, count(*) AS transitions
 FROM prev JOIN t USING (run_id, id) WHERE from_type IS DISTINCT FROM t.t GROUP BY 1, 2
 """
+
+
+def run_coverage(entries: DataFrame) -> DataFrame:
+    """Per run: distinct ids served, distinct ids ever listed in any run, and the share, to
+    spot runs that silently lost pages."""
+    pairs = entries.where(F.col("id").isNotNull()).select("run_id", "id").distinct()
+    # The all-runs total is one number: computed first, then used as a literal.
+    ever = pairs.agg(F.countDistinct("id").alias("n")).first()["n"]
+    per_run = pairs.groupBy("run_id").agg(F.count(F.lit(1)).alias("ids"))
+    return per_run.select(
+        "run_id",
+        "ids",
+        F.lit(ever).cast("bigint").alias("ever_ids"),
+        (F.col("ids") / F.lit(ever)).cast("double").alias("coverage"),
+    )
+
+
+def run_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all ids ever listed that each run served."""
+    return run_coverage(_entries(spark, tables_dir))
+
+
+RUN_COVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT run_id, id FROM directory_entries WHERE id IS NOT NULL),
+e AS (SELECT count(DISTINCT id) AS ever_ids FROM p)
+SELECT run_id, count(*) AS ids, (SELECT ever_ids FROM e) AS ever_ids,
+       CAST(count(*) AS DOUBLE) / (SELECT ever_ids FROM e) AS coverage
+FROM p GROUP BY run_id
+"""

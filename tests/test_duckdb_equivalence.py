@@ -59,6 +59,7 @@ CASES = [
     (geo.run_nearby_pairs, geo.NEARBY_PAIRS_SQL),
     (cleaning.run_cast_coordinates, cleaning.CAST_COORDINATES_SQL),
     (quality.run_page_overlap_report, quality.PAGE_OVERLAP_REPORT_SQL),
+    (history.run_run_coverage, history.RUN_COVERAGE_SQL),
     (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
     (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
