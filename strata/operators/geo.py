@@ -208,3 +208,48 @@ d AS (
   FROM ok a JOIN ok b ON a.id < b.id)
 SELECT * FROM d WHERE distance_m <= 100.0
 """
+
+
+# Company-form words treated as equal when names are compared: "Co" and "Co." mean "Company".
+COMPANY_WORDS = r"\bco\b"
+
+
+def comparable_name(c: F.Column) -> F.Column:
+    """A name for matching: Unicode-normalised, case-folded, '.' and ',' removed, 'co' read
+    as 'company', white space collapsed."""
+    from strata.functions.text import normalize_text
+
+    n = F.regexp_replace(normalize_text(c), r"[.,]", " ")
+    n = F.regexp_replace(n, COMPANY_WORDS, "company")
+    return F.trim(F.regexp_replace(n, r"\s+", " "))
+
+
+def listing_twins(records: DataFrame, within_m: float = 100.0) -> DataFrame:
+    """Pairs of distinct ids in one run that are likely one brewery listed twice: positions
+    within `within_m` metres, the same phone digits (7 or more) and the same name once case,
+    spacing, punctuation and 'Co.'/'Company' are set aside.
+
+    Candidates come from the nearby-pairs cube join, so only close points are ever paired.
+    """
+    from strata.functions.text import phone_digits
+
+    rep = representative_rows(records)
+    attrs = rep.select(
+        "id",
+        phone_digits().alias("digits"),
+        comparable_name(F.col("name")).alias("cname"),
+    ).where((F.length("digits") >= 7) & F.col("cname").isNotNull())
+    pairs = nearby_pairs(id_positions(records), within_m)
+    a = attrs.select(F.col("id").alias("id_a"), F.col("digits").alias("da"), F.col("cname").alias("na"))
+    b = attrs.select(F.col("id").alias("id_b"), F.col("digits").alias("db"), F.col("cname").alias("nb"))
+    return (
+        pairs.join(a, "id_a")
+        .join(b, "id_b")
+        .where((F.col("da") == F.col("db")) & (F.col("na") == F.col("nb")))
+        .select("id_a", "id_b", "distance_m", F.col("da").alias("phone_digits"), F.col("na").alias("name"))
+    )
+
+
+def run_listing_twins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely double listings in the latest run."""
+    return listing_twins(_latest(spark, tables_dir))

@@ -67,3 +67,42 @@ def test_entity_clusters_match_union_find(spark, tables):
     got = {r.id: (r.cluster_id, r.cluster_size) for r in run_entity_clusters(spark, tables).collect()}
     assert got == want
     assert any(size > 1 for _, size in want.values())
+
+
+def test_listing_twins_match_python(spark, tables):
+    import math
+
+    from strata.operators.geo import EARTH_RADIUS_M, run_listing_twins
+
+    def cname(v):
+        n = re.sub(r"[.,]", " ", _norm(v))
+        n = re.sub(r"\bco\b", "company", n)
+        return " ".join(n.split())
+
+    def num(t):
+        t = re.sub(r"^\s+|\s+$", "", t or "")
+        return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t) else None
+
+    rep = {}
+    for r in _latest(tables):
+        if r["id"] is None:
+            continue
+        key = (r["fetched_at"], r["page"], r["position"])
+        if r["id"] not in rep or key < rep[r["id"]][0]:
+            rep[r["id"]] = (key, r)
+    pts = []
+    for i, (_, r) in rep.items():
+        la, lo = num(r["latitude"]), num(r["longitude"])
+        d = re.sub(r"[^0-9]", "", r["phone"] or "")
+        if la is not None and lo is not None and r["phone"] is not None and len(d) >= 7 and r["name"] is not None:
+            pts.append((i, la, lo, d, cname(r["name"])))
+    want = set()
+    for x in pts:
+        for y in pts:
+            if x[0] < y[0] and x[3] == y[3] and x[4] == y[4]:
+                p1, p2 = math.radians(x[1]), math.radians(y[1])
+                h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(y[2] - x[2]) / 2) ** 2
+                if 2 * EARTH_RADIUS_M * math.asin(math.sqrt(min(1.0, h))) <= 100.0:
+                    want.add((x[0], y[0]))
+    got = {(r.id_a, r.id_b) for r in run_listing_twins(spark, tables).collect()}
+    assert got == want
