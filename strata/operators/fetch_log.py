@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.json_records import json_array_elements
 from strata.schemas import RECORD_FIELDS
 from strata.sources.responses import (
     enforce_record_schema,
@@ -20,17 +19,6 @@ from strata.sources.responses import (
 from strata.tables import load_table
 
 
-def outcome() -> F.Column:
-    """'timeout', 'invalid_body', the status code as text, or 'ok'."""
-    is_array = json_array_elements(F.col("body")).isNotNull()
-    return (
-        F.when(F.col("status_code").isNull(), F.lit("timeout"))
-        .when((F.col("status_code") == 200) & ~is_array, F.lit("invalid_body"))
-        .when(F.col("status_code") != 200, F.col("status_code").cast("string"))
-        .otherwise(F.lit("ok"))
-    )
-
-
 def request_table(responses: DataFrame) -> DataFrame:
     """One small row per distinct request: run_id, page, attempt, response_id, requested_at,
     status_code, per_page, valid and records (array length of a valid body).
@@ -73,14 +61,17 @@ def page_summary(requests: DataFrame) -> DataFrame:
 
 def fetch_error_summary(responses: DataFrame) -> DataFrame:
     """Per run and kind of failure: distinct failed requests and distinct pages hit."""
-    tagged = responses.select("run_id", "page", "response_id", outcome().alias("outcome"))
-    return (
-        tagged.where(F.col("outcome") != "ok")
-        .groupBy("run_id", "outcome")
-        .agg(
-            F.countDistinct("response_id").alias("requests"),
-            F.countDistinct("page").alias("pages"),
-        )
+    kind = (
+        F.when(F.col("status_code").isNull(), F.lit("timeout"))
+        .when((F.col("status_code") == 200) & ~F.col("valid"), F.lit("invalid_body"))
+        .when(F.col("status_code") != 200, F.col("status_code").cast("string"))
+    )
+    failed = request_table(responses).select("run_id", "page", kind.alias("outcome")).where(
+        F.col("outcome").isNotNull()
+    )
+    # Requests are already one row each; only the page count needs a distinct.
+    return failed.groupBy("run_id", "outcome").agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("page").alias("pages")
     )
 
 
