@@ -39,9 +39,8 @@ def order_by_count_desc(summary: DataFrame, top: int | None = None) -> DataFrame
     With a limit Spark plans a TakeOrderedAndProject: each task keeps its own best rows and
     only those are merged, so no global sort or range shuffle runs.
     """
-    ordered = summary.orderBy(*summary_order())
     if top is None:
-        return ordered
+        return summary.orderBy(*summary_order())
     w = Window.orderBy(*summary_order())
     best = summary.orderBy(*summary_order()).limit(top)
     return best.withColumn("rank", F.row_number().over(w).cast("int")).select(
