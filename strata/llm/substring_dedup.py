@@ -49,6 +49,14 @@ class SuffixSort:
         return np.where(n == self.length, or_equal, x < y)
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
+        """The starts in order of what follows them; equal suffixes are sorted as one."""
+        hashes = (self.sums[starts + self.length] - self.sums[starts]) * self.factors[starts]
+        _, first, alike = np.unique(hashes, return_index=True, return_inverse=True)
+        place = np.empty(self.data.size, np.int64)
+        place[self._merge_sort(starts[first])] = np.arange(first.size)
+        return starts[np.argsort(place[starts[first]][alike], kind="stable")]
+
+    def _merge_sort(self, starts: np.ndarray) -> np.ndarray:
         head = np.zeros(starts.size, np.uint64)
         for i in range(8):
             head = (head << np.uint64(8)) | self.data[starts + i]
