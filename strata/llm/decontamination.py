@@ -7,12 +7,13 @@ seed's hash, their words are compared place by place around it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -153,17 +154,20 @@ def leaks(text: Column, benchmark: DataFrame) -> Column:
     ship_package(spark)
     found = F.lit(False)
     for _, passages in _passes(benchmark):
-        shared = spark.sparkContext.broadcast(passages)
+        found = found | _holds_any(spark.sparkContext.broadcast(passages))(text)
+    return found
 
-        def holds(texts: pa.Array, shared=shared) -> pa.Array:
-            out = []
-            for b in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-                words = _words(b["text"])
-                out.append(np.isin(np.arange(len(b)), shared.value.find(words.hash, words.first)[:, 0]))
-            return pa.array(np.concatenate(out) if out else [], pa.bool_())
 
-        found = found | F.arrow_udf(holds, BooleanType())(text)
-    return found
+def _holds_any(shared: Broadcast) -> Callable[[Column], Column]:
+    @F.arrow_udf(BooleanType())
+    def holds(texts: pa.Array) -> pa.Array:
+        out = []
+        for b in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            words = _words(b["text"])
+            out.append(np.isin(np.arange(len(b)), shared.value.find(words.hash, words.first)[:, 0]))
+        return pa.array(np.concatenate(out) if out else [], pa.bool_())
+
+    return holds
 
 
 def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

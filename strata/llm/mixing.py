@@ -21,6 +21,8 @@ from strata.tables import load_table
 BINS = 4096
 #: Copies of each source's row in a join, so that the rows of a large source are dealt to many tasks.
 SPREAD = 64
+#: Documents added beyond the cut, at most.
+FILL_UPS = 3
 
 
 def word_count(text: Column) -> Column:
@@ -72,7 +74,8 @@ def plan_mix(rows: DataFrame, weights: Sequence[float], share: float, most: floa
     """A row for each source: its size and target, the copies that each document gets for certain
     (`whole`), and the last `order` up to which documents get one more (`cut`).
 
-    One document beyond the cut (`extra`) is added where that brings the source nearer to its target.
+    A few documents beyond the cut (`extra`) are added where each brings the source nearer to its
+    target, since the first one beyond it may be long.
     """
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -105,18 +108,27 @@ def plan_mix(rows: DataFrame, weights: Sequence[float], share: float, most: floa
         )
         .select(
             "source", F.coalesce("last.order", F.col("lowest") * (1 - 1e-15) - 1e-300).alias("cut"),
-            (F.col("need") - F.coalesce("last.after", "before")).alias("gap"),
+            (F.col("need") - F.coalesce("last.after", "before")).alias("gap"), F.array().cast("array<double>").alias("extra"),
         )
         .checkpoint()
     )
-    off = F.abs(F.col("size") - F.col("gap"))
-    extra = (
-        _with_source(rows, inside, "cut", "gap").where((F.col("order") > F.col("cut")) & (off < F.col("gap")))
-        .groupBy("source").agg(F.min(F.struct(off.alias("off"), F.col("order"))).alias("best")).select("source", F.col("best.order").alias("extra"))
-    )
+    for _ in range(FILL_UPS):
+        off = F.abs(F.col("size") - F.col("gap"))
+        fitting = (F.col("order") > F.col("cut")) & (off < F.col("gap")) & ~F.array_contains("extra", F.col("order"))
+        best = (
+            _with_source(rows, inside, "cut", "gap", "extra").where(fitting)
+            .groupBy("source").agg(F.min(F.struct(off.alias("off"), "order", "size")).alias("best")).withColumnRenamed("source", "best_source")
+        )
+        inside = (
+            inside.join(best, F.expr("source <=> best_source"), "left")
+            .select(
+                "source", "cut", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+                F.when(F.col("best").isNull(), F.col("extra")).otherwise(F.array_append("extra", F.col("best.order"))).alias("extra"),
+            )
+            .checkpoint()
+        )
     return (
         plan.join(inside.withColumnRenamed("source", "cut_source"), F.expr("source <=> cut_source"), "left")
-        .join(extra.withColumnRenamed("source", "extra_source"), F.expr("source <=> extra_source"), "left")
         .select("source", "source_size", "target", "whole", plan["need"], "cut", "extra")
     )
 
@@ -135,7 +147,7 @@ def mix_sources(
     chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + F.lit(0.5)) / F.lit(float(2**52))
     rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in documents.columns]).alias("row"), "source", word_count(F.col("text")).alias("size"), chance.alias("order"))
     plan = plan_mix(rows.select("source", "size", "order").checkpoint(), weights, share, most)
-    once_more = (F.col("need") > 0) & ((F.col("order") <= F.coalesce("cut", F.lit(1.0))) | F.coalesce(F.col("order") == F.col("extra"), F.lit(False)))
+    once_more = (F.col("need") > 0) & ((F.col("order") <= F.coalesce("cut", F.lit(1.0))) | F.coalesce(F.array_contains("extra", F.col("order")), F.lit(False)))
     return _with_source(rows, plan, "source_size", "target", "whole", "need", "cut", "extra").select(
         "row", "size", "source_size", "target", (F.col("whole") + once_more.cast("int")).alias("copies")
     )

@@ -22,13 +22,13 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: For each rule a ratio, the value up to which it votes for a document and the value from which it
 #: votes against it. In between, and where the ratio is NULL, it abstains.
 RULES = {
-    "few_symbols": (F.col("n_symbols") / F.col("n_words"), 0.02, 0.15),
-    "mostly_lower_case": (F.col("n_upper") / F.col("word_chars"), 0.15, 0.4),
-    "few_exclamations": (F.col("n_exclaimed") / F.col("n_words"), 0.02, 0.2),
-    "few_repeated_lines": (F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.col("n_lines"), 0.1, 0.3),
-    "few_repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.15, 0.35),
-    "usual_word_length": (F.abs(F.col("word_chars") / F.col("n_words") - 6), 2.5, 5.0),
-    "varied_words": (F.when(F.col("n_words") <= 2000, 1 - F.col("n_distinct") / F.col("n_words")), 0.6, 0.85),
+    "few_symbols": ("n_symbols / n_words", 0.02, 0.15),
+    "mostly_lower_case": ("n_upper / word_chars", 0.15, 0.4),
+    "few_exclamations": ("n_exclaimed / n_words", 0.02, 0.2),
+    "few_repeated_lines": ("greatest(n_dup_lines - 1, 0) / n_lines", 0.1, 0.3),
+    "few_repeated_words": ("n_repeat_words / n_words", 0.15, 0.35),
+    "usual_word_length": ("abs(word_chars / n_words - 6)", 2.5, 5.0),
+    "varied_words": ("if(n_words <= 2000, 1 - n_distinct / n_words, null)", 0.6, 0.85),
 }
 
 
@@ -82,7 +82,8 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def vote(name: str) -> Column:
-    ratio, good, poor = RULES[name]
+    expression, good, poor = RULES[name]
+    ratio = F.expr(expression)
     return F.when(ratio <= good, 1).when(ratio >= poor, -1).otherwise(0).cast("int")
 
 
