@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.tokens import LOWER_CASE, chunks, find_words, mixed, text_bytes
-from strata.session import ensure_checkpoint_dir, ship_package
+from strata.session import ensure_checkpoint_dir, fresh_dir, ship_package
 from strata.tables import load_table
 
 #: At a similarity of 0.8, a pair shares none of the bands once in 10 million times.
@@ -122,8 +122,9 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_low", "set_high"]
     classes = usable.groupBy(*same).agg(F.min("doc_id").alias("class"), F.count("*").alias("n"))
-    members = usable.select("doc_id", *same).join(classes, same).select("doc_id", "class").checkpoint()
-    firsts = usable.join(members.where("doc_id = class").select("doc_id"), "doc_id").select("doc_id", "n_shingles", "bands", "minima")
+    first = lambda c: F.when(F.col("doc_id") == F.col("class"), F.col(c)).alias(c)
+    members = usable.join(classes, same).select("doc_id", "class", "n_shingles", first("bands"), first("minima")).checkpoint()
+    firsts = members.where("doc_id = class")
     bands = firsts.select("doc_id", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = bands.join(leaders.select("band", "leader"), "band").checkpoint()
@@ -131,7 +132,11 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
 
     # One link for each document joins most groups; what is left to compare is what they leave apart.
     first_link = likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    texts = documents.select("doc_id", "text")
+    # Only texts that share a band are ever compared. They are written once, so that later steps
+    # don't move all texts again.
+    kept = f"{fresh_dir(documents.sparkSession, 'near-duplicates')}/texts"
+    documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id").write.parquet(kept)
+    texts = documents.sparkSession.read.parquet(kept)
     links = _confirmed(first_link, texts, size, percent).checkpoint()
     groups = connected_components(links).checkpoint()
 
