@@ -1,21 +1,89 @@
-"""Splitting JSON array text into records and matching records to the 16 fields."""
+"""Splitting JSON array text into records and matching records to the 16 fields.
+
+Spark's JSON reader accepts text after the array and rewrites numbers, so arrays are split by a strict
+parser in Arrow batches. Every value keeps the text that it was served as.
+"""
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from strata.schemas import RAW_SCHEMA, RECORD_FIELDS
+from strata.session import ship_package
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+class _Number(str):
+    """A number as written."""
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} isn't JSON")
+
 
-from strata.schemas import RAW_SCHEMA, ddl
+_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
 
-# Parsing an array with string elements keeps every element as its JSON text: objects, arrays
-# and numbers are re-serialised (equal as JSON values), strings come back unquoted.
-ELEMENTS_DDL = "array<string>"
-RAW_RECORD_DDL = ddl(RAW_SCHEMA)
+
+def split_array(text: str | None) -> list[str] | None:
+    """The source text of each element; None unless the text is one valid JSON array."""
+    if text is None:
+        return None
+    skip = lambda i: _SPACE.match(text, i).end()
+    at, found = skip(0), []
+    if text[at : at + 1] != "[":
+        return None
+    at = skip(at + 1)
+    try:
+        while found or text[at : at + 1] != "]":
+            _, end = _DECODER.raw_decode(text, at)
+            found.append(text[at:end])
+            at = skip(end)
+            if text[at : at + 1] != ",":
+                break
+            at = skip(at + 1)
+    except (ValueError, RecursionError):
+        return None
+    return found if text[at : at + 1] == "]" and skip(at + 1) == len(text) else None
+
+
+def _as_text(value: object) -> str:
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def match_record(element: str | None) -> dict[str, str | None] | None:
+    """The 16 fields of an object's text, each as text; None for anything but an object."""
+    try:
+        record = _DECODER.decode(element or "")
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(record, dict):
+        return None
+    plain = lambda v: v if v is None or isinstance(v, str) else _as_text(v)
+    return {f: plain(record.get(f)) for f in RECORD_FIELDS}
 
 
 def json_array_elements(text: Column) -> Column:
-    """Elements of a JSON array as text; NULL when the text is not a JSON array."""
-    return F.from_json(text, ELEMENTS_DDL)
+    """Elements of a JSON array as their source text; NULL when the text is not one JSON array."""
+    ship_package()
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def elements(texts: pa.Array) -> pa.Array:
+        return pa.array([split_array(t.as_py()) for t in texts], pa.list_(pa.string()))
+
+    return elements(text)
 
 
 def is_json_object(element: Column) -> Column:
@@ -27,6 +95,12 @@ def record_fields(element: Column) -> Column:
     """The element matched to the 16 record fields by exact key name, every value as text.
 
     Unknown keys are dropped, missing keys and explicit nulls give NULL, a string keeps its
-    exact text, and a number, boolean, array or object becomes its JSON text.
+    exact text, a number its spelling, and a boolean, array or object becomes its JSON text.
     """
-    return F.from_json(element, RAW_RECORD_DDL)
+    ship_package()
+
+    @F.arrow_udf(RAW_SCHEMA)
+    def fields(elements: pa.Array) -> pa.Array:
+        return pa.array([match_record(e.as_py()) for e in elements], pa.struct([(f, pa.string()) for f in RECORD_FIELDS]))
+
+    return fields(element)

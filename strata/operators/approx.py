@@ -6,7 +6,7 @@ distinct counts and a quantile summary for percentiles, both merged across tasks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.coordinates import parse_coordinate
@@ -63,14 +63,14 @@ def heavy_cities(entries: DataFrame, top: int = 20) -> DataFrame:
 def stratified_sample(records: DataFrame, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """Keeps each row, repeats included, independently with probability `fraction`.
 
-    Spark's Bernoulli sampler draws per row inside each task from a seeded generator, so no
-    shuffle is needed and a hot state costs nothing extra; every state is sampled at the same
-    rate, which makes the sample stratified by state. With the same seed and the same input
-    files and split settings the same rows are kept, retries included.
+    Chance comes from a hash of the seed, the row's values and, for repeated rows, the copy's
+    number. So the same rows are kept however files are split, and every state at the same rate.
     """
-    return records.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "run_id", "page", "position", "id", fill_state().alias(PARTITION_KEY)
-    )
+    values = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in records.columns])
+    keys = records.select("run_id", "page", "position", "id", fill_state().alias(PARTITION_KEY), values.alias("_values"))
+    copy = F.row_number().over(Window.partitionBy("_values").orderBy("_values"))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "_values", copy), F.lit(1_000_000)) / 1_000_000
+    return keys.withColumn("_chance", chance).where(F.col("_chance") < fraction).drop("_values", "_chance")
 
 
 # ---- entry points over the input tables ---------------------------------------------------

@@ -86,6 +86,10 @@ def location_filter(clean: DataFrame, state_province: str, brewery_type: str) ->
 def run_cast_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest run's coordinates as doubles; fails on coordinate text that is not a number."""
     entries = latest_run(load_table(spark, tables_dir, "directory_entries"))
+    # The result's own check doesn't run where nobody reads the coordinates.
+    wrong = invalid_coordinate_reason(entries).where("reason is not null").select("id", "reason").first()
+    if wrong is not None:
+        raise ValueError(f"record {wrong['id']}: {wrong['reason']} isn't a number")
     return entries.select(
         "run_id",
         "page",

@@ -52,6 +52,7 @@ def page_summary(requests: DataFrame) -> DataFrame:
         F.max(F.col("valid").cast("int")).cast("boolean").alias("succeeded"),
         F.max_by("status_code", "attempt").alias("final_status"),
         F.max_by(F.struct("records", "per_page"), valid_attempt).alias("best"),
+        F.max("records").alias("most_records"),
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(~F.col("valid"), 1)).alias("failed"),
         F.min("requested_at").alias("first_request"),
@@ -134,7 +135,7 @@ def run_health(responses: DataFrame, runs: DataFrame) -> DataFrame:
     )
     exhausted = ~F.col("succeeded") & (F.col("attempts") >= F.col("max_attempts"))
     per_run = pages.groupBy("run_id").agg(
-        F.count(F.when(F.col("best.records") > 0, 1)).alias("pages"),
+        F.count(F.when(F.col("most_records") > 0, 1)).alias("pages"),
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("failed").cast("bigint").alias("failed"),
         F.count(F.when(exhausted, 1)).alias("exhausted"),
@@ -164,8 +165,9 @@ def api_ids(responses: DataFrame) -> DataFrame:
     """Distinct (run_id, id) of the objects in each page's valid response."""
     objs = page_objects(responses)
     return (
-        objs.select("run_id", F.from_json("record", "id string").getField("id").alias("id"))
-        .where(F.col("id").isNotNull())
+        objs.select("run_id", F.from_json("record", "id variant").getField("id").alias("value"))
+        .where(F.schema_of_variant("value") == "STRING")
+        .select("run_id", F.variant_get("value", "$", "string").alias("id"))
         .distinct()
     )
 

@@ -10,6 +10,8 @@ each job reads only its run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,32 +36,36 @@ def _dynamic_write(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> N
     )
 
 
-def replace_runs(clean: DataFrame, path: str, runs: list[int], on_done=None, parallel: int = 8) -> None:
-    """Overwrites the directory of each run in `runs` with that run's clean rows, partitioned
-    by state_province; other runs' directories are not touched.
+def replace_runs(spark: SparkSession, clean: DataFrame, path: str, runs: list[int]) -> None:
+    """Replaces each run in `runs` with its clean rows; other runs stay as they are.
 
-    One Spark job per run, several submitted at once from driver threads so that small runs
-    share the cluster; `on_done(run)` is called after each run's job has committed.
+    One job writes all runs to a new version folder, partitioned by run and state. Only after it has
+    committed does each run's marker name that version, so a failed or stopped job leaves every run
+    readable as it was, and a run is either replaced whole or not at all.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def write(run: int) -> None:
-        rows = clean.where(F.col("run_id") == F.lit(run)).drop("run_id")
-        (
-            rows.hint("rebalance", PARTITION_KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(PARTITION_KEY)
-            .parquet(f"{path}/run_id={run}")
-        )
-        if on_done is not None:
-            on_done(run)
-
     if not runs:
         return
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(runs)))) as pool:
-        for future in [pool.submit(write, r) for r in runs]:
-            future.result()
+    version = uuid.uuid4().hex[:12]
+    clean.where(F.col("run_id").isin(runs)).hint("rebalance", "run_id", PARTITION_KEY).write.partitionBy("run_id", PARTITION_KEY).parquet(f"{path}/version={version}")
+    fs, _ = hadoop_path(spark, path)
+    for run in runs:
+        older = [v for v, r in _markers(spark, path) if r == run]
+        number = max((int(v.split("-")[0]) for v in older), default=0) + 1
+        fs.create(hadoop_path(spark, f"{path}/_current/run_id={run}/{number:08d}-{version}")[1], False).close()
+
+
+def _markers(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """(number and version, run) of every marker."""
+    fs, p = hadoop_path(spark, f"{path}/_current")
+    if not fs.exists(p):
+        return []
+    runs = [s.getPath() for s in fs.listStatus(p)]
+    return [(m.getPath().getName(), int(r.getName().split("=", 1)[1])) for r in runs for m in fs.listStatus(r)]
+
+
+def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The version folder that holds each run of a history: the one named last."""
+    return {run: name.split("-")[1] for name, run in sorted(_markers(spark, path))}
 
 
 def runs_with_bad_coordinates(entries: DataFrame) -> list[int]:
@@ -70,10 +76,10 @@ def runs_with_bad_coordinates(entries: DataFrame) -> list[int]:
 
 def read_clean_history(spark: SparkSession, path: str) -> DataFrame:
     """Clean history read back with its schema (partition values as text, not inferred)."""
-    fs, p = hadoop_path(spark, path)
-    if not fs.exists(p):
+    folders = [f"{path}/version={v}/run_id={run}" for run, v in current_versions(spark, path).items()]
+    if not folders:
         return spark.createDataFrame([], RUN_CLEAN_SCHEMA).select("run_id", *RECORD_FIELDS)
-    return spark.read.schema(RUN_CLEAN_SCHEMA).parquet(path).select("run_id", *RECORD_FIELDS)
+    return spark.read.schema(RUN_CLEAN_SCHEMA).option("basePath", path).parquet(*folders).select("run_id", *RECORD_FIELDS)
 
 
 # ---- backfill -----------------------------------------------------------------------------
@@ -96,7 +102,7 @@ def history_backfill(
     clean_path, summary_path = f"{root}/history/silver", f"{root}/history/gold"
     processed = [r["run_id"] for r in good.select("run_id").distinct().collect()]
     clean = clean_records(good, keep=("run_id",), strict=False)
-    replace_runs(clean, clean_path, processed)
+    replace_runs(spark, clean, clean_path, processed)
     back = read_clean_history(spark, clean_path).where(F.col("run_id").isin(processed))
     counts = back.groupBy("run_id", *GROUP_KEYS).agg(F.count("id").alias("brewery_count"))
     dated = counts.join(F.broadcast(runs.select("run_id", "run_date")), "run_id", "left")
@@ -113,46 +119,26 @@ def history_backfill(
 # ---- incremental refresh --------------------------------------------------------------------
 
 
-def completed_runs(spark: SparkSession, marker_dir: str) -> set[int]:
-    """Runs whose clean history was fully written (one zero-byte marker file per run)."""
-    fs, p = hadoop_path(spark, marker_dir)
-    if not fs.exists(p):
-        return set()
-    done = set()
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("run_id="):
-            done.add(int(name.split("=", 1)[1]))
-    return done
-
-
-def _mark_complete(spark: SparkSession, marker_dir: str, run_id: int) -> None:
-    fs, p = hadoop_path(spark, f"{marker_dir}/run_id={run_id}")
-    fs.create(p, True).close()
-
-
 def incremental_silver_refresh(
     spark: SparkSession, entries: DataFrame, root: str
 ) -> tuple[DataFrame, list[int], list[int]]:
     """Adds to the clean history only runs not yet complete in it.
 
-    A run is complete once its marker exists; a run's marker is created right after Spark has
-    committed that run's directory. A run left half-written by a stopped invocation has no
-    marker, so it is written again, overwriting its directory whole. Runs with unparseable
-    coordinate text are skipped and reported.
+    A run is complete once a marker names the version that holds it. A run left half-written by a
+    stopped invocation has none, so it is written again. Runs with unparseable coordinate text are
+    skipped and reported.
     Returns (clean history of complete runs, runs added now, runs rejected).
     """
-    clean_path, marker_dir = f"{root}/history/silver", f"{root}/history/_complete"
-    done = completed_runs(spark, marker_dir)
+    clean_path = f"{root}/history/silver"
+    done = set(current_versions(spark, clean_path))
     pending = entries.where(~F.col("run_id").isin(sorted(done))) if done else entries
     rejected = runs_with_bad_coordinates(pending)
     todo = pending.where(~F.col("run_id").isin(rejected)) if rejected else pending
     added = sorted(r["run_id"] for r in todo.select("run_id").distinct().collect())
     if added:
         clean = clean_records(todo, keep=("run_id",), strict=False)
-        replace_runs(clean, clean_path, added, on_done=lambda r: _mark_complete(spark, marker_dir, r))
-    complete = sorted(done | set(added))
-    history = read_clean_history(spark, clean_path).where(F.col("run_id").isin(complete))
+        replace_runs(spark, clean, clean_path, added)
+    history = read_clean_history(spark, clean_path)
     return history, added, rejected
 
 
@@ -173,14 +159,15 @@ def coordinate_quarantine(spark: SparkSession, entries: DataFrame, root: str) ->
     """Cleans every run, setting aside rows with unparseable coordinates instead of failing.
 
     Clean rows are written partitioned by run and state, quarantined rows with their reason;
-    every input row lands in exactly one of the two. Returns the quarantine read back.
+    every input row lands in exactly one of the two. Both are datasets of their own, apart from the
+    clean history. Returns the quarantine read back.
     """
     good, held = quarantine_split(entries)
     good.hint("rebalance", "run_id", PARTITION_KEY).write.mode("overwrite").partitionBy(
         "run_id", PARTITION_KEY
-    ).parquet(f"{root}/history/silver")
-    held.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.schema(held.schema).parquet(f"{root}/quarantine")
+    ).parquet(f"{root}/quarantine/clean")
+    held.write.mode("overwrite").parquet(f"{root}/quarantine/held")
+    return spark.read.schema(held.schema).parquet(f"{root}/quarantine/held")
 
 
 # ---- entry points over the input tables ---------------------------------------------------

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import lake
-from strata.functions.json_records import record_fields
+from strata.functions.json_records import is_json_object, record_fields
 from strata.operators.cleaning import clean_records, location_filter
 from strata.operators.summary import summary_order
 from strata.schemas import (
@@ -68,8 +68,11 @@ def bronze_job(spark: SparkSession, responses: DataFrame, root: str, run_id: int
 
 
 def records_from_snapshot(snapshot: DataFrame) -> DataFrame:
-    """Raw snapshot rows to the 16 record fields as text (numbers kept as their JSON text)."""
-    parsed = snapshot.select(record_fields(F.col("record")).alias("_r"))
+    """Raw snapshot rows to the 16 record fields as text (numbers kept as their JSON text).
+
+    Elements that aren't objects have no fields and give no row.
+    """
+    parsed = snapshot.where(is_json_object(F.col("record"))).select(record_fields(F.col("record")).alias("_r"))
     return parsed.select(*[F.col(f"_r.{f}").alias(f) for f in RECORD_FIELDS])
 
 

@@ -4,7 +4,7 @@ A listing has one row per file: path, modification_time, length and content (the
 Spark's `binaryFile` source, see `list_files`). Scans pick files by name and decode their
 bytes on executors, one file per row, so the work spreads with the number of files:
 
-* JSON arrays are parsed by Spark's JSON reader (`from_json`) in the JVM;
+* JSON arrays are split by a strict parser that keeps each value's text;
 * CSV text and Parquet bytes are decoded in `mapInPandas` with the Python csv module and
   pyarrow, since a CSV record may span lines and Parquet bytes are not a Spark column type.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import islice
 import json
 from collections.abc import Iterator
 
@@ -169,6 +170,9 @@ def layer_scan(listing: DataFrame, layer: str, fmt: str = "parquet", root: str =
 
 # ---- CSV ----------------------------------------------------------------------------------
 
+#: Records that the CSV reader hands on at a time.
+CSV_CHUNK = 20_000
+
 CSV_OUTPUT = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("line", T.IntegerType())]
     + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
@@ -177,14 +181,14 @@ CSV_OUTPUT = T.StructType(
 
 def _csv_rows(text: str):
     """Records of CSV text: header names, then one list per record. An unquoted empty field
-    is None, a quoted one the empty string."""
-    reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    return reader
+    is None, a quoted one the empty string. Blank lines are no records; fields have any length."""
+    csv.field_size_limit(2**31 - 1)
+    return filter(None, csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False))
 
 
 def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = CSV_OUTPUT.fieldNames()
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             if content is None or len(content) == 0:
                 continue
@@ -193,13 +197,11 @@ def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if header is None:
                 continue
             index = {name: i for i, name in enumerate(header) if name is not None}
-            for line, rec in enumerate(reader, start=1):
-                row = {"path": path, "line": line}
-                for f in RECORD_FIELDS:
-                    i = index.get(f)
-                    row[f] = rec[i] if i is not None and i < len(rec) else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=CSV_OUTPUT.fieldNames())
+            places = [index.get(f) for f in RECORD_FIELDS]
+            records = enumerate(reader, start=1)
+            while chunk := list(islice(records, CSV_CHUNK)):
+                rows = [(path, line, *(rec[i] if i is not None and i < len(rec) else None for i in places)) for line, rec in chunk]
+                yield pd.DataFrame(rows, columns=names)
 
 
 def csv_scan(listing: DataFrame) -> DataFrame:

@@ -80,17 +80,13 @@ def test_refresh_twice_is_stable_and_counts(spark, tmp_root):
 
 
 def test_summary_cases(spark):
-    ids = [("1", "micro", "San Francisco", "California"), ("2", "micro", "San Francisco", "California"),
-           ("3", "regional", "Portland", "Oregon"), ("4", "brewpub", "Portland", "Oregon"),
-           ("5", "micro", "Seattle", "Washington"), ("6", "large", "Denver", "Colorado"),
-           ("7", "micro", "Denver", "Colorado"), ("8", "micro", "Denver", "Colorado")]
-    df = spark.createDataFrame([(i, f"b{i}", t, c, s, "United States") for i, t, c, s in ids],
-                               "id string, name string, brewery_type string, city string, state_province string, country string")
-    out = order_by_count_desc(count_by_type_location(df)).collect()
-    assert len(out) == 6
-    assert [r.brewery_count for r in out] == [2, 2, 1, 1, 1, 1]
-    assert (out[0].city, out[0].brewery_type) == ("Denver", "micro")
-    empty = count_by_type_location(df.where(F.lit(False)).drop("name"))
+    places = {"nano": ["Graz", "Graz", "Graz", "Linz"], "taproom": ["Linz", None], None: ["Graz"]}
+    rows = [(None if t == "taproom" and c is None else f"{t}{i}", t, c, "Styria", "Austria") for t, cities in places.items() for i, c in enumerate(cities)]
+    df = spark.createDataFrame(rows, "id string, brewery_type string, city string, state_province string, country string")
+    got = [(r.brewery_type, r.city, r.brewery_count) for r in order_by_count_desc(count_by_type_location(df)).collect()]
+    assert got[0] == ("nano", "Graz", 3) and got[-1] == ("taproom", None, 0)
+    assert sorted(got[1:-1], key=str) == [("nano", "Linz", 1), ("taproom", "Linz", 1), (None, "Graz", 1)]
+    empty = count_by_type_location(df.where(F.lit(False)))
     assert empty.count() == 0 and "brewery_count" in empty.columns
 
 
