@@ -46,7 +46,9 @@ def replace_runs(spark: SparkSession, clean: DataFrame, path: str, runs: list[in
     if not runs:
         return
     version = uuid.uuid4().hex[:12]
-    clean.where(F.col("run_id").isin(runs)).hint("rebalance", "run_id", PARTITION_KEY).write.partitionBy("run_id", PARTITION_KEY).parquet(f"{path}/version={version}")
+    # A fixed number of tasks: merged into fewer, they would create the many folders one by one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean.where(F.col("run_id").isin(runs)).repartition(tasks, "run_id", PARTITION_KEY).write.partitionBy("run_id", PARTITION_KEY).parquet(f"{path}/version={version}")
     fs, _ = hadoop_path(spark, path)
     for run in runs:
         older = [v for v, r in _markers(spark, path) if r == run]
