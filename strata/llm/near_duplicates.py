@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash bands, verified links and connected components.
 
 Texts with one set of shingles are one class from the start. Classes that share a band are compared
-with the band's leader first; after these links are joined up, only members of a band that are
-still apart are compared with each other. So a group of thousands of copies needs no pairs of its
-own, yet no link between different texts is lost.
+with the band's leader first; after these links are joined up, members of a band that are still
+apart are compared where they share one of their rarest shingles, as any two that are alike do. So a
+group of thousands of copies needs no pairs of its own, yet no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ BANDS, ROWS = 40, 5
 #: Share of equal signature places (of 200) from which a pair is compared in full. A pair that is 80 %
 #: alike has fewer once in 10 million times.
 LIKELY = 0.65
+#: Binary logarithm of how many numbers count the shingles, whatever the size of the corpus.
+COUNTERS = 20
 
 _rng = np.random.default_rng(9)
 _FACTORS = _rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,6 +111,57 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirmed, f"a {kind}, b {kind}")
 
 
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """doc_id, n (size of the set) and `rare`: as many of the text's shingles, the rarest first, as it
+    takes for any text that is `percent` alike to have one of them.
+
+    How common shingles are is counted over all texts in a table of 2**COUNTERS numbers. Shingles
+    that share a number only make the order less telling, as all texts are ordered alike.
+    """
+    place = lambda s: (s >> np.uint64(64 - COUNTERS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << COUNTERS, np.int64)
+        for b in chunks(batches):
+            for s in _sets(b, size):
+                np.add.at(times, place(s), 1)
+        some = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(times[some])], ["place", "times"])
+
+    counted = texts.select("text").mapInArrow(count, "place bigint, times bigint").groupBy("place").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(1 << COUNTERS, np.int64)
+    times[counted["place"].to_numpy()] = counted["times"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(times)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in chunks(batches):
+            sets = list(_sets(b, size))
+            # A text that is alike has `percent` of the set at least, so it can't miss one more than the rest.
+            rare = [s[np.lexsort((s, shared.value[place(s)]))][: s.size * (100 - percent) // 100 + 1].view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([s.size for s in sets], pa.int64()), pa.array(rare, pa.list_(pa.int64()))], ["doc_id", "n", "rare"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text").mapInArrow(rarest, f"doc_id {kind}, n bigint, rare array<bigint>")
+
+
+def _across_groups(texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of different groups that can be `percent` alike, going by their rare shingles.
+
+    Two such texts have at least percent / (100 + percent) of their summed sizes in common. The rarest
+    shingle of these has all the others after it in both texts, which bounds its place in either. So
+    texts that are alike in common shingles alone, as many edits of one text are, make no pairs.
+    Of a shingle's texts, those in its largest group are only compared with the others.
+    """
+    rows = texts.select("doc_id", "group", "n", F.posexplode("rare").alias("place", "shingle")).checkpoint()
+    sizes = rows.groupBy("shingle", "group").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    mixed_rows = rows.join(largest.select("shingle", "largest"), "shingle")
+    a, b = mixed_rows.where("group <> largest").alias("a"), mixed_rows.alias("b")
+    enough = lambda x: (F.col(f"{x}.n") - F.col(f"{x}.place")) * (100 + percent) >= percent * (F.col("a.n") + F.col("b.n"))
+    alike = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") != F.col("b.group")) & enough("a") & enough("b")
+    return a.join(b, alike).select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+
+
 def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """A row for each document: doc_id, n_shingles and component_id, the smallest doc_id that is
     reachable over links between documents whose shingle sets are `percent` alike (80 or more).
@@ -150,9 +203,8 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     groups = connected_components(links).checkpoint()
     grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
-    open_bands = grouped.join(split, "band").checkpoint()
-    other = open_bands.select("band", F.col("doc_id").alias("b"), F.col("group").alias("group_b"))
-    across = open_bands.join(other, "band").where("group <> group_b and doc_id < b").select(F.col("doc_id").alias("a"), "b")
+    open_texts = grouped.join(split, "band").select("doc_id", "group").distinct()
+    across = _across_groups(rare_shingles(texts, size, percent).join(open_texts, "doc_id"), percent)
     rest = _likely(across, firsts).join(likely, ["a", "b"], "left_anti")
     links = links.union(_confirmed(rest, texts, size, percent))
     groups = connected_components(links).checkpoint()

@@ -39,6 +39,20 @@ def test_groups_equal_all_pairs(make_documents, prose):
         assert {x["doc_id"]: x["n_shingles"] for x in rows} == {i: len(s) for i, s in sets.items()}
 
 
+def test_edits_of_one_text_at_the_edge_of_likeness(make_documents, prose):
+    r, base, other = random.Random(5), prose(100, 50).split(), prose(30, 51).split()
+    texts = {}
+    for k in range(70):
+        w = list(base)
+        for i in r.sample(range(100), r.randrange(2, 16)):
+            w[i] = r.choice(other)
+        texts[k] = " ".join(w)
+    sets = {i: shingles(t, 2) for i, t in texts.items()}
+    want = components([(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])], sets)
+    assert 2 < len(set(want.values())) < 60
+    assert {x["doc_id"]: x["component_id"] for x in group_near_duplicates(make_documents(texts), 2).collect()} == want
+
+
 def test_null_ids_and_empty_tables(make_documents, prose):
     docs = make_documents({None: prose(50, 1), 7: prose(50, 1), 8: prose(50, 1)})
     assert {(r["doc_id"], r["component_id"]) for r in group_near_duplicates(docs).collect()} == {(None, None), (7, 7), (8, 7)}
