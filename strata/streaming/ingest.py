@@ -5,10 +5,8 @@ a changelog: each micro-batch's output goes to `<sink>/_batch=<id>` with overwri
 replayed after a crash replaces its own earlier attempt and nothing is duplicated or lost.
 The final table is read from the changelog (`latest_per_key` or the landing readers below).
 
-Where a lateness limit exists, a watermark bounds the state. Hourly windows run in append
-mode (each emitted once, when closed); the windows a finite stream leaves open are read from
-the checkpointed state with Spark's state data source. Per-key running results (summary
-counts, per-run dedup) run in update mode and the final table takes each key's last value.
+Running results per key are written in update mode, and the final table takes each key's last
+value. Lateness is judged row by row, so no watermark drops a run that arrives after a newer one.
 """
 
 from __future__ import annotations
@@ -24,7 +22,6 @@ from strata.schemas import GROUP_KEYS, PARTITION_KEY
 from strata.session import fresh_dir
 from strata.tables import load_table
 
-LATE_AFTER = "6 hours"
 LATE_AFTER_SECONDS = 6 * 3600
 
 
@@ -116,14 +113,13 @@ LATE_COUNTS = T.StructType(
 def entry_dedup_stream(entries: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(first receipt and row count per run and id over non-late rows, late rows per run).
 
-    The run's deadline is part of the key and carries the watermark, so a run's state is
-    dropped once rows of a later run show its deadline has passed.
+    Lateness is judged row by row against the run's start. There is no watermark, so runs may
+    arrive in any order, before or after a restart; state holds one entry per run and id.
     """
     timed = with_run_start(entries, runs)
     late = _late(F.col("fetched_at"), F.col("started_at"))
     on_time = (
         timed.where(~late & F.col("id").isNotNull())
-        .withWatermark("run_deadline", "0 seconds")
         .groupBy("run_id", "id", "run_deadline")
         .agg(F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("rows"))
     )
@@ -144,35 +140,19 @@ HOURLY = T.StructType(
 
 
 def hourly_counts_stream(entries: DataFrame, runs: DataFrame) -> DataFrame:
-    """Non-late rows per run and UTC hour of receipt, with a watermark of the lateness limit.
+    """Non-late rows per run and UTC hour of receipt.
 
-    Run in append mode, each window is emitted once, when the watermark has passed its end
-    and it can no longer change; until then it lives in the checkpointed state.
+    Windows stay open, so runs may arrive in any order; state holds one entry per run and hour.
     """
     timed = with_run_start(entries, runs)
     on_time = timed.where(~_late(F.col("fetched_at"), F.col("started_at")))
     return (
-        on_time.withWatermark("fetched_at", LATE_AFTER)
-        .groupBy("run_id", F.window("fetched_at", "1 hour").alias("w"))
-        # sum(1) and count(id) keep distinct buffer names in the state store (see open_windows).
-        .agg(F.sum(F.lit(1)).alias("rows"), F.count("id").alias("ids"))
+        on_time.groupBy("run_id", F.window("fetched_at", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("id").alias("ids"))
         .select("run_id", F.col("w.start").alias("window_start"), "rows", "ids")
     )
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the hourly query's state (not yet emitted), read with Spark's
-    state data source from the checkpoint: at the end of a finite stream these are the
-    windows the watermark has not closed."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
-        F.col("key.run_id").alias("run_id"),
-        F.col("key.window.start").alias("window_start"),
-        F.col("value.sum").cast("bigint").alias("rows"),
-        F.col("value.count").cast("bigint").alias("ids"),
-    )
-
-
 # ---- raw landing from the response log ------------------------------------------------------
 
 LANDED = T.StructType(
@@ -191,6 +171,7 @@ LANDED = T.StructType(
 def landing_stream(responses: DataFrame) -> DataFrame:
     """Records of every valid response as it arrives (status 200, JSON array body).
 
+    An empty array lands one row without a record, since it may be the response that is used.
     No state is kept: which response of a page is used is decided when the landing is read.
     """
     el = responses.select(
@@ -200,7 +181,7 @@ def landing_stream(responses: DataFrame) -> DataFrame:
     valid = el.where((F.col("status_code") == 200) & F.col("elements").isNotNull())
     return valid.select(
         "run_id", "page", "attempt", "response_id", "requested_at",
-        F.posexplode("elements").alias("pos", "record"),
+        F.posexplode_outer("elements").alias("pos", "record"),
     ).select(
         "run_id", "page", "attempt", "response_id", "requested_at",
         F.col("pos").cast("int").alias("pos"), "record",
@@ -214,7 +195,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     chosen = log.groupBy("run_id", "page").agg(
         F.min(F.struct("requested_at", "attempt", "response_id")).getField("response_id").alias("response_id")
     )
-    used = log.join(chosen, ["run_id", "page", "response_id"], "left_semi")
+    used = log.join(chosen, ["run_id", "page", "response_id"], "left_semi").where("pos IS NOT NULL")
     return used.select("run_id", "page", "pos", "record", "response_id").dropDuplicates(
         ["response_id", "pos"]
     ).drop("response_id")
@@ -245,15 +226,13 @@ def run_streaming_entry_dedup(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_streaming_hourly_fetch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-late records per run and hour from the streamed raw records: the windows emitted
-    once closed, plus the windows still open when the input ends."""
+    """Non-late records per run and hour from the streamed raw records."""
     work = fresh_dir(spark, "stream")
     runs = load_table(spark, tables_dir, "refresh_runs")
     stream = hourly_counts_stream(stream_table(spark, tables_dir, "directory_entries"), runs)
-    q = run_stream(stream, f"{work}/sink", f"{work}/checkpoint", mode="append")
+    q = run_stream(stream, f"{work}/sink", f"{work}/checkpoint")
     q.awaitTermination()
-    emitted = read_changelog(spark, f"{work}/sink", HOURLY).drop("_batch")
-    return emitted.unionByName(open_windows(spark, f"{work}/checkpoint"))
+    return latest_per_key(spark, f"{work}/sink", HOURLY, ["run_id", "window_start"])
 
 
 def run_streaming_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
