@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.coordinates import strip_space
 from strata.functions.text import fill_state, normalize_text, phone_digits, website_host
 from strata.schemas import PARTITION_KEY
 from strata.session import ensure_checkpoint_dir
@@ -37,6 +38,45 @@ def multi_state_chains(records: DataFrame) -> DataFrame:
     return per.where(F.size("states") >= 2)
 
 
+def phones_across_states(records: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Phone numbers (digits only) that ids of two or more states hold, with the states and how many ids.
+
+    records: one run's rows. contacts: further numbers noted for an id (id, phone); those of ids
+    outside `records` don't count. Each id's few states travel with its numbers as one short array,
+    so a number that very many ids hold is counted from partial results.
+    """
+    state = F.lower(strip_space("state_province"))
+    listed = records.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.sort_array(F.collect_set(F.when(state != "", state))).alias("states"), F.collect_set(phone_digits()).alias("phones")
+    )
+    own = listed.select("id", "states", F.explode("phones").alias("digits"))
+    noted = contacts.select("id", phone_digits().alias("digits")).join(listed.select("id", "states"), "id")
+    held = own.unionByName(noted).where(F.length("digits") >= MIN_PHONE_DIGITS).distinct()
+    found = held.groupBy("digits").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("states")))).alias("states"), F.count(F.lit(1)).alias("n_ids")
+    )
+    return found.where(F.size("states") >= 2)
+
+
+def run_phone_shared_across_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone numbers held in two or more states by ids of the latest run."""
+    records = latest_run(load_table(spark, tables_dir, "directory_entries"))
+    return phones_across_states(records, load_table(spark, tables_dir, "contact_numbers"))
+
+
+PHONE_SHARED_ACROSS_STATES_SQL = r"""
+WITH l AS (
+  SELECT id, phone, nullif(lower(regexp_replace(state_province, '^\s+|\s+$', '', 'g')), '') AS state
+  FROM directory_entries WHERE id IS NOT NULL AND run_id = (SELECT max(run_id) FROM directory_entries)),
+h AS (
+  SELECT DISTINCT id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+  FROM (SELECT id, phone FROM l UNION ALL SELECT id, phone FROM contact_numbers WHERE id IN (SELECT id FROM l)))
+SELECT digits, list_sort(list(DISTINCT state) FILTER (state IS NOT NULL)) AS states, count(DISTINCT h.id) AS n_ids
+FROM h JOIN l USING (id) WHERE length(digits) >= 7
+GROUP BY digits HAVING count(DISTINCT state) >= 2
+"""
+
+
 def name_city_duplicates(records: DataFrame) -> DataFrame:
     """Groups of two or more distinct ids with the same normalized name, city and state."""
     keyed = (

@@ -315,7 +315,7 @@ FROM r GROUP BY run_id
 
 PAGE_FETCH_RETRY_SQL = f"""
 WITH t AS (
-  SELECT *, status_code = 200 AND {_IS_ARRAY} AS ok,
+  SELECT *, coalesce(status_code = 200, false) AND {_IS_ARRAY} AS ok,
          CASE WHEN status_code = 200 AND {_IS_ARRAY} THEN CAST(json_array_length(body) AS INTEGER) END AS n
   FROM {_LOG}),
 p AS (
@@ -330,7 +330,7 @@ FROM p LEFT JOIN refresh_runs r USING (run_id)
 
 RUN_HEALTH_REPORT_SQL = f"""
 WITH t AS (
-  SELECT *, status_code = 200 AND {_IS_ARRAY} AS ok,
+  SELECT *, coalesce(status_code = 200, false) AND {_IS_ARRAY} AS ok,
          CASE WHEN status_code = 200 AND {_IS_ARRAY} THEN json_array_length(body) END AS n
   FROM {_LOG}),
 pg AS (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import canonical_type
+from strata.functions.text import canonical_type, fill_state
 from strata.schemas import CONTENT_FIELDS
 from strata.tables import latest_run_id, load_table
 
@@ -251,8 +251,45 @@ def run_state_closure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closure_rate(_entries(spark, tables_dir))
 
 
+def type_churn(entries: DataFrame) -> DataFrame:
+    """Per state: its ids, those whose brewery type changed between any of their runs, and the share.
+
+    An id belongs to the state that it was last listed in. A missing type, or a run that lacks the
+    id, is no change; neither is another letter case or padding.
+    """
+    typed = entries.select("run_id", "id", *ORDER_FIELDS, canonical_type().alias("type"), "state_province")
+    per_id = representative_rows(typed).groupBy("id").agg(
+        (F.min("type") != F.max("type")).alias("changed"),
+        F.max(F.when(F.col("state_province").isNotNull(), F.struct("run_id", "state_province")))["state_province"].alias("last_state"),
+    )
+    per_state = per_id.groupBy(fill_state("last_state").alias("state_province")).agg(
+        F.count(F.lit(1)).alias("ids"), F.count(F.when(F.col("changed"), 1)).alias("changed_ids")
+    )
+    return per_state.withColumn("changed_share", F.col("changed_ids") / F.col("ids"))
+
+
+def run_type_churn_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of ids whose brewery type ever changed, per state."""
+    return type_churn(_entries(spark, tables_dir))
+
+
 # ---- DuckDB SQL stating the same results over the input tables, for tests
 
+TYPE_CHURN_BY_STATE_SQL = r"""
+WITH t AS (
+  SELECT *, lower(regexp_replace(brewery_type, '^\s+|\s+$', '', 'g')) AS type FROM directory_entries WHERE id IS NOT NULL),
+r AS (
+  SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY run_id, id
+    ORDER BY fetched_at, page, position, type NULLS FIRST, state_province NULLS FIRST) = 1),
+i AS (
+  SELECT id, count(DISTINCT type) > 1 AS changed,
+         coalesce(arg_max(state_province, run_id) FILTER (state_province IS NOT NULL), 'UNKNOWN') AS state_province
+  FROM r GROUP BY id)
+SELECT state_province, count(*) AS ids, count(*) FILTER (changed) AS changed_ids,
+       count(*) FILTER (changed) / count(*) AS changed_share
+FROM i GROUP BY 1
+"""
+
 STATE_CLOSURE_RATE_SQL = r"""
 WITH r AS (
   SELECT run_id, id, arg_min(struct_pack(s := coalesce(state_province, 'UNKNOWN'), t := brewery_type),

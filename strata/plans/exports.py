@@ -16,6 +16,7 @@ from strata.plans.jobs import (
     JSON_WRITE_OPTIONS,
     SILVER_JOB_SQL,
     clean_rows_sql,
+    gold_job,
     read_gold,
     read_silver,
     summarize,
@@ -140,6 +141,19 @@ def publish_files(listing: DataFrame, dest_root: str, layer: str, source_prefix:
     return files.select("target", "content").mapInPandas(_write_files(dest_root), PUBLISHED)
 
 
+def publish_clean_layer(listing: DataFrame, root: str, source_prefix: str) -> int:
+    """Replaces the clean layer with a clean dataset written elsewhere; returns the rows published.
+
+    Takes the Parquet files below `source_prefix` (names starting with '.' are skipped), with
+    state_province from their directory names. An empty or unreadable file fails the write before
+    its commit, so readers keep the previous layer.
+    """
+    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
+    below = F.expr(f"substring(path, {len(source_prefix) + 1})")
+    files = listing.where(F.col("path").startswith(source_prefix) & ~name.startswith("."))
+    return write_silver(partitioned_parquet_scan(files.withColumn("path", F.concat(F.lit("lake/silver/"), below))), root)
+
+
 # ---- entry points over the input tables ---------------------------------------------------
 
 
@@ -201,6 +215,13 @@ def run_layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_published_layer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the listed clean dataset as the clean layer, then count it by type and location."""
+    root = fresh_dir(spark, "lake")
+    publish_clean_layer(load_table(spark, tables_dir, "layer_files"), root, "lake/silver/")
+    return gold_job(spark, root)
+
+
 # ---- DuckDB SQL stating the same results over the input tables, for tests
 
 

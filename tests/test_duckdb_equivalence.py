@@ -63,6 +63,8 @@ CASES = [
     (entities.run_chain_growth_by_host, entities.CHAIN_GROWTH_BY_HOST_SQL),
     (history.run_state_closure_rate, history.STATE_CLOSURE_RATE_SQL),
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
+    (history.run_type_churn_by_state, history.TYPE_CHURN_BY_STATE_SQL),
+    (entities.run_phone_shared_across_states, entities.PHONE_SHARED_ACROSS_STATES_SQL),
 ]
 CASES = [c for c in CASES if c[0] is not None]
 
