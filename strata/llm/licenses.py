@@ -106,7 +106,7 @@ def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8)
     """Notices in documents whose words follow each other; document d has words first[d] to first[d + 1].
 
     Gives document, license, first word, the word after the last, and the share of the notice's
-    shingles found. Of overlapping finds of one license, the fullest counts.
+    shingles found. Of overlapping finds, whatever their licenses, the fullest counts.
     """
     if words.size < SHINGLE:
         return []
@@ -122,8 +122,8 @@ def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8)
                 if share >= threshold:
                     found.append((d, name, at + int(held[0]) - int(first[d]), at + int(held[-1]) + SHINGLE - int(first[d]), share))
     best: list[tuple[int, str, int, int, float]] = []
-    for x in sorted(set(found), key=lambda x: (x[0], x[1], -x[4], x[3] - x[2], x[2])):
-        if not any(x[:2] == y[:2] and x[2] < y[3] and y[2] < x[3] for y in best[-50:]):
+    for x in sorted(set(found), key=lambda x: (x[0], -x[4], x[3] - x[2], x[2])):
+        if not any(x[0] == y[0] and x[2] < y[3] and y[2] < x[3] for y in best[-50:]):
             best.append(x)
     return sorted(best)
 
