@@ -1,14 +1,17 @@
-"""Finding license notices in texts by MinHash bands over overlapping windows.
+"""Finding license notices in texts: whole licenses, standard headers and one-line notices.
 
-Windows of a text whose smallest shingle hashes agree with a notice's in one band are candidates.
-A candidate counts if the window holds enough of the notice's shingles.
+A run of words that is little longer than a notice counts if it holds enough of the notice's shingles.
+Runs are counted only around places where that many of its shingles lie close enough together, which
+leaves none out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -18,116 +21,143 @@ from strata.llm.tokens import LETTERS, chunks, find_words, mixed, text_bytes
 from strata.session import ship_package
 from strata.tables import load_table
 
-#: Notices by which public licenses are declared, under the licenses' SPDX names.
+#: Headers and one-line notices by which public licenses are declared, under the licenses' SPDX names.
+#: The licenses' whole texts are in the folder license_texts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under either of Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # The sentence that all BSD licenses begin with, for texts that end before they differ.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("ISC", "Licensed under the ISC License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("GFDL-1.2", "under the terms of the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "under the terms of the GNU Free Documentation License, Version 1.3"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
 ]
+for _name, _title, _versions in [("GPL", "General", ("1", "2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("LGPL", "Library General", ("2",)), ("AGPL", "Affero General", ("3",))]:
+    for _v in _versions:
+        _license = f"{_name}-{_v}" if "." in _v else f"{_name}-{_v}.0"
+        NOTICES += [
+            (_license, f"licensed under the GNU {_title} Public License, version {_v}"),
+            (_license, f"under the terms of the GNU {_title} Public License version {_v} as published by the Free Software Foundation"),
+            (_license, f"under the terms of the GNU {_title} Public License as published by the Free Software Foundation, either version {_v} of the License"),
+        ]
+for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+                      ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _v, _port in [("4.0", "International"), ("3.0", "Unported")]:
+        NOTICES += [
+            (f"CC-{_short}-{_v}", f"CC {_short} {_v}"),
+            (f"CC-{_short}-{_v}", f"Licensed under CC {_short} {_v}"),
+            (f"CC-{_short}-{_v}", f"licensed under a Creative Commons {_long} {_v} {_port} License"),
+        ]
 
 SHINGLE = 2
-#: Windows are three steps long and a notice two at most, so one window holds it whole: half of that
-#: window's shingles, or a little less, are the notice's.
-LEAST_ALIKE = 0.45
-#: Hashes in a band, and the share of such windows that all bands together may miss.
-ROWS, MISSED = 2, 1e-4
-BANDS = math.ceil(math.log(MISSED) / math.log(1 - LEAST_ALIKE**ROWS))
+#: Bits of a shingle that the first test looks at.
+SIEVE_BITS = 20
 
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+@dataclass(frozen=True)
+class Notice:
+    """A license's notice: the places of its distinct shingles among all notices' ones, and how many
+    shingles the runs have that are searched for it, which leaves room for some added words."""
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
-
-
-def _band_key(smallest: list) -> np.ndarray:
-    return mixed(smallest[0]) + smallest[1]
-
-
-@cache
-def _notices() -> list[tuple[str, np.ndarray, int]]:
-    """License, shingles and step of each notice."""
-    out = []
-    for name, notice in NOTICES:
-        data = np.frombuffer(notice.encode(), np.uint8)
-        shingles = _shingles(find_words(data, np.array([0, data.size]), LETTERS).hash)
-        out.append((name, np.unique(shingles), math.ceil(shingles.size / 2)))
-    return out
+    license: str
+    shingles: np.ndarray
+    run: int
 
 
-@cache
-def _band_index() -> dict[int, list[dict[int, list[int]]]]:
-    """For each step and band, the notices under each key."""
-    index: dict[int, list[dict[int, list[int]]]] = {}
-    for n, (_, shingles, step) in enumerate(_notices()):
-        for factors, owners in zip(_FACTORS, index.setdefault(step, [{} for _ in _FACTORS])):
-            key = int(_band_key([np.array([(shingles * f).min()]) for f in factors])[0])
-            owners.setdefault(key, []).append(n)
-    return index
+def _shingles(words: np.ndarray) -> np.ndarray:
+    return mixed(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
 
 
 @cache
-def _sieve() -> np.ndarray:
-    """Marks the leading 16 bits of every shingle that a notice has."""
-    marks = np.zeros(1 << 16, bool)
-    marks[np.concatenate([s for _, s, _ in _notices()]) >> np.uint64(48)] = True
-    return marks
-
-
-def _candidates(shingles: np.ndarray) -> set[tuple[int, int]]:
-    """(start of the window, notice) wherever a band agrees.
-
-    A window without any notice's shingle can't agree with one, so its minima aren't taken.
+def _library() -> tuple[list[Notice], np.ndarray, np.ndarray]:
+    """All notices, their distinct shingles in order, and marks of the leading bits of these."""
+    whole = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files("strata.llm").joinpath("license_texts").iterdir()]
+    names = dict.fromkeys(name for name, _ in NOTICES + whole if name != "BSD")
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in names]
+    texts = []
+    for name, text in NOTICES + tags + sorted(whole):
+        data = np.frombuffer(text.encode(), np.uint8)
+        texts.append((name, _shingles(find_words(data, np.array([0, data.size]), LETTERS).hash)))
+    known = np.unique(np.concatenate([s for _, s in texts]))
+    marks = np.zeros(1 << SIEVE_BITS, bool)
+    marks[known >> np.uint64(64 - SIEVE_BITS)] = True
+    return [Notice(name, np.searchsorted(known, np.unique(s)), s.size + s.size // 4) for name, s in texts], known, marks
+
+
+def _runs(at: np.ndarray, which: np.ndarray, run: int, least: int) -> Iterator[tuple[int, int, int]]:
+    """First place, last place and number of distinct shingles of runs that hold `least` or more.
+
+    Shingle which[i] lies at place at[i]. Runs don't overlap and begin and end with a shingle that
+    they hold only once.
     """
-    found = set()
-    near = np.flatnonzero(_sieve()[shingles >> np.uint64(48)])
-    for step, bands in _band_index().items():
-        windows = np.unique(np.concatenate([near // step - i for i in range(3)]))
-        windows = windows[windows >= 0]
-        for part in np.array_split(windows, windows.size // 20_000 + 1):
-            held = shingles[np.minimum(part[:, None] * step + np.arange(3 * step), shingles.size - 1)]
-            for factors, owners in zip(_FACTORS, bands):
-                keys = _band_key([(held * f).min(axis=1) for f in factors])
-                for key, notices in owners.items():
-                    found.update((int(w) * step, n) for w in part[keys == np.uint64(key)] for n in notices)
-    return found
+    # A shingle counts in the runs that begin after the place where it was last, up to its own.
+    order = np.argsort(which, kind="stable")
+    last = np.full(at.size, -1)
+    again = which[order][1:] == which[order][:-1]
+    last[order[1:][again]] = order[:-1][again]
+    edges = np.zeros(at.size + 1, np.int64)
+    np.add.at(edges, np.maximum(last + 1, np.searchsorted(at, at - run, side="right")), 1)
+    edges[1:] -= 1
+    held = np.cumsum(edges[:-1])
+    good, i = np.flatnonzero(held >= least), 0
+    while i < good.size:
+        # Runs that begin up to half a notice earlier hold enough of it too; the fullest is taken.
+        near = good[i : np.searchsorted(good, np.searchsorted(at, at[good[i]] + max(run // 2, 1)))]
+        begin = int(near[np.argmax(held[near])])
+        end = int(np.searchsorted(at, at[begin] + run))
+        end = begin + int(np.unique(which[begin:end], return_index=True)[1].max()) + 1
+        begin = end - 1 - int(np.unique(which[begin:end][::-1], return_index=True)[1].max())
+        yield int(at[begin]), int(at[end - 1]), np.unique(which[begin:end]).size
+        i = int(np.searchsorted(good, end))
 
 
 def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8) -> list[tuple[int, str, int, int, float]]:
     """Notices in documents whose words follow each other; document d has words first[d] to first[d + 1].
 
     Gives document, license, first word, the word after the last, and the share of the notice's
-    shingles found. Of overlapping finds, whatever their licenses, the fullest counts.
+    shingles found. Of overlapping finds, whatever their licenses, the one counts that has
+    the most shingles after taking off those it lacks.
     """
     if words.size < SHINGLE:
         return []
-    shingles, found = _shingles(words), []
-    for start, n in _candidates(shingles):
-        name, want, step = _notices()[n]
-        end = min(start + 3 * step, shingles.size)
-        for d in range(int(np.searchsorted(first, start, side="right")) - 1, int(np.searchsorted(first, end, side="left"))):
-            at, to = max(start, int(first[d])), min(end, int(first[d + 1]) - 1)
-            if at < to:
-                held = np.flatnonzero(np.isin(shingles[at:to], want))
-                share = np.unique(shingles[at:to][held]).size / want.size
-                if share >= threshold:
-                    found.append((d, name, at + int(held[0]) - int(first[d]), at + int(held[-1]) + SHINGLE - int(first[d]), share))
+    notices, known, marks = _library()
+    shingles = _shingles(words)
+    at = np.flatnonzero(marks[shingles >> np.uint64(64 - SIEVE_BITS)])
+    which = np.minimum(np.searchsorted(known, shingles[at]), known.size - 1)
+    document = np.searchsorted(first, at, side="right") - 1
+    inside = (known[which] == shingles[at]) & (at + 1 < first[document + 1])
+    # Documents are set so far apart that no run reaches from one to the next.
+    gap = max(n.run for n in notices)
+    at, which, document = (at + document * gap)[inside], which[inside], document[inside]
+    found = []
+    for n in notices:
+        least = max(math.ceil(threshold * n.shingles.size - 1e-9), 1)
+        wanted = np.zeros(known.size, bool)
+        wanted[n.shingles] = True
+        own = np.flatnonzero(wanted[which])
+        if own.size < least or (at[own[least - 1 :]] - at[own[: own.size - least + 1]]).min() >= n.run:
+            continue
+        for begin, end, held in _runs(at[own], which[own], n.run, least):
+            d = int(document[np.searchsorted(at, begin)])
+            before = d * gap + int(first[d])
+            found.append((d, n.license, begin - before, end + SHINGLE - before, held / n.shingles.size, 2 * held - n.shingles.size))
     best: list[tuple[int, str, int, int, float]] = []
-    for x in sorted(set(found), key=lambda x: (x[0], -x[4], x[3] - x[2], x[2])):
+    for *x, _ in sorted(found, key=lambda x: (x[0], -x[5], x)):
         if not any(x[0] == y[0] and x[2] < y[3] and y[2] < x[3] for y in best[-50:]):
-            best.append(x)
+            best.append(tuple(x))
     return sorted(best)
 
-
 def scan_licenses(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """A row for each license notice in a document: doc_id, license, the words it spans (letters and
     digits count as words, case doesn't) and the share of the notice's shingles that are there.

@@ -67,7 +67,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     with zipfile.ZipFile(out, "w") as z:
         for base, _dirs, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py"):
+                if f.endswith((".py", ".txt")):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
