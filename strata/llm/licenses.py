@@ -126,8 +126,8 @@ def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8)
     """Notices in documents whose words follow each other; document d has words first[d] to first[d + 1].
 
     Gives document, license, first word, the word after the last, and the share of the notice's
-    shingles found. Of overlapping finds, whatever their licenses, the one counts that has
-    the most shingles after taking off those it lacks.
+    shingles found. Of finds that share half of their words or more, whatever their licenses, the
+    one counts that has the most shingles after taking off those it lacks.
     """
     if words.size < SHINGLE:
         return []
@@ -152,9 +152,11 @@ def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8)
             d = int(document[np.searchsorted(at, begin)])
             before = d * gap + int(first[d])
             found.append((d, n.license, begin - before, end + SHINGLE - before, held / n.shingles.size, 2 * held - n.shingles.size))
-    best: list[tuple[int, str, int, int, float]] = []
-    for *x, _ in sorted(found, key=lambda x: (x[0], -x[5], x)):
-        if not any(x[0] == y[0] and x[2] < y[3] and y[2] < x[3] for y in best[-50:]):
+    best, taken = [], np.zeros(words.size, bool)
+    for *x, _ in sorted(found, key=lambda x: (-x[5], x)):
+        span = taken[int(first[x[0]]) :][x[2] : x[3]]
+        if 2 * np.count_nonzero(span) < span.size:
+            span[:] = True
             best.append(tuple(x))
     return sorted(best)
 
