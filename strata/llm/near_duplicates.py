@@ -166,18 +166,19 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     """A row for each document: doc_id, n_shingles and component_id, the smallest doc_id that is
     reachable over links between documents whose shingle sets are `percent` alike (80 or more).
 
-    doc_id has to be unique where it isn't NULL. A document without words is linked with nothing
-    and is its own component, as is one with a NULL id.
+    Rows with one doc_id have one text; repeated rows are all given. A document without words is
+    linked with nothing and is its own component, as is one with a NULL id.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     ship_package(documents.sparkSession)
-    sketches = sketch(documents, size).checkpoint()
+    sketches = sketch(documents, size).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_low", "set_high"]
-    classes = usable.groupBy(*same).agg(F.min("doc_id").alias("class"), F.count("*").alias("n"))
-    first = lambda c: F.when(F.col("doc_id") == F.col("class"), F.col(c)).alias(c)
+    classes = usable.groupBy(*same).agg(F.min("doc_id").alias("class"), F.min_by("row", "doc_id").alias("first_row"))
+    # One row stands for its class, also where the row with the smallest doc_id is repeated.
+    first = lambda c: F.when(F.col("row") == F.col("first_row"), F.col(c)).alias(c)
     members = usable.join(classes, same).select("doc_id", "class", "n_shingles", first("bands"), first("minima")).checkpoint()
-    firsts = members.where("doc_id = class")
+    firsts = members.where("bands is not null")
     bands = firsts.select("doc_id", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = bands.join(leaders.select("band", "leader"), "band").checkpoint()
@@ -188,7 +189,7 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     # Only texts that share a band are ever compared. They are written once, so that later steps
     # don't move all texts again.
     kept = f"{fresh_dir(documents.sparkSession, 'near-duplicates')}/texts"
-    documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id").write.parquet(kept)
+    documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).write.parquet(kept)
     texts = documents.sparkSession.read.parquet(kept)
     links = _confirmed(first_link, texts, size, percent).checkpoint()
     groups = connected_components(links).checkpoint()
@@ -209,8 +210,8 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     links = links.union(_confirmed(rest, texts, size, percent))
     groups = connected_components(links).checkpoint()
 
-    components = members.join(groups.select(F.col("node").alias("class"), "component"), "class", "left").select("doc_id", F.coalesce("component", "class").alias("component_id"))
-    return sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    components = members.join(groups.select(F.col("node").alias("class"), "component"), "class", "left").select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
+    return components.union(sketches.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def run_group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

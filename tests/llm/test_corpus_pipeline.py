@@ -36,5 +36,16 @@ def test_stages_take_empty_tables(spark, folder):
         assert stage(spark, docs, folder).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark, make_documents, prose, folder):
+    docs = make_documents({1: prose(50, 1), 2: prose(50, 1), 3: prose(50, 3), 4: ""})
+    unnamed = [make_documents({None: t}) for t in (prose(50, 3), prose(50, 5), prose(50, 5) + " more", None)]
+    for more in (docs, *unnamed, *unnamed):
+        docs = docs.union(more)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, folder).collect()
+    assert sorted(r["doc_id"] for r in left if r["doc_id"]) == [1, 3, 4]
+    texts = [r["text"] for r in left if not r["doc_id"]]
+    assert len(texts) == 2 and None in texts and texts != [None, None]
+
+
 def test_run(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() > 150

@@ -59,6 +59,12 @@ def test_null_ids_and_empty_tables(make_documents, prose):
     assert group_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_repeated_rows(make_documents, prose):
+    near = make_documents({1: prose(50, 1), 2: prose(50, 1) + " more", 3: prose(50, 3), 4: ""})
+    rows = group_near_duplicates(near.union(near).union(near)).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(1, 1)] * 3 + [(2, 1)] * 3 + [(3, 3)] * 3 + [(4, 4)] * 3
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
