@@ -26,7 +26,7 @@ from strata.tables import load_table
 #: Bytes of query text that are searched for in one pass over the documents.
 QUERY_BYTES = 4 << 20
 #: Bytes of text that a task indexes at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass

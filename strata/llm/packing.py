@@ -26,7 +26,7 @@ from strata.tables import load_table
 
 #: Tokens in a sequence, and the id that ends each document.
 SEQUENCE, END = 2048, 0
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 2 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE, end: int = END) -> DataFrame:

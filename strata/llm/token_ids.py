@@ -10,7 +10,9 @@ import pyarrow as pa
 from strata.llm.tokens import AS_WRITTEN, find_words, text_bytes
 
 #: Distinct words that a worker remembers; then it starts anew.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
+#: Words encoded at a time; what the tokenizer gives takes far more memory than the ids.
+_AT_ONCE = 5_000
 
 
 def ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -34,18 +36,22 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words, self.at, self.n, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.words, self.at, self.n, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self._ids(words)
-        n = np.array([len(x) for x in found], np.int64)
+        n, parts = [], [self.ids]
+        for at in range(0, len(words), _AT_ONCE):
+            found = self._ids(words[at : at + _AT_ONCE])
+            n += map(len, found)
+            parts.append(np.fromiter((i for x in found for i in x), np.uint32))
+        n = np.array(n, np.int64)
         place = np.searchsorted(self.words, hashes)
         self.at = np.insert(self.at, place, self.ids.size + np.cumsum(n) - n)
         self.words, self.n = np.insert(self.words, place, hashes), np.insert(self.n, place, n)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, n.sum())])
+        self.ids = np.concatenate(parts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text begins and ends among them."""
@@ -64,7 +70,7 @@ class Encoder:
             places = first[new]
             self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(words.start[places].tolist(), words.end[places].tolist())])
         entry = np.searchsorted(self.words, distinct)[which]
-        n = self.n[entry]
+        n = self.n[entry].astype(np.int64)
         return self.ids[ranges(self.at[entry], n)], np.insert(np.cumsum(n), 0, 0)[words.first]
 
 
