@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.scratch import free_unused
+
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Links neighbours of each node to the smallest node that it knows, itself included.
@@ -20,20 +22,24 @@ def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest.select("a", F.col("m").alias("b")))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node has one edge, to a node that has none: then all are linked to their smallest."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out + in > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (the smallest node reachable) for every node of `edges` (columns a, b).
 
     Needs a checkpoint folder. Each round's edges are written there, so a lost executor costs no
     more than the round at hand. Loops and repeated edges do no harm; a NULL end drops the edge.
     """
-    known = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
+    known = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         both = known.union(known.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both, larger_only=True).where("a <> b").distinct()
+        large = _to_smallest(both, larger_only=True).where("a <> b")
         known = _to_smallest(large, larger_only=False).where("a <> b").distinct().checkpoint()
-        state = known.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 2**40)).first()
-        if state == before:
-            break
-        before = state
-    return known.select(F.col("a").alias("node"), F.col("b").alias("component")).union(known.select(F.col("b"), F.col("b")).distinct())
+        if _settled(known):
+            return known.select(F.col("a").alias("node"), F.col("b").alias("component")).union(known.select(F.col("b"), F.col("b")).distinct())
+        free_unused(edges.sparkSession)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.scratch import free_unused
 from strata.llm.tokens import LOWER_CASE, chunks, find_words, mixed, text_bytes
 from strata.session import ensure_checkpoint_dir, fresh_dir, ship_package
 from strata.tables import load_table
@@ -25,6 +26,8 @@ BANDS, ROWS = 40, 5
 #: Share of equal signature places (of 200) from which a pair is compared in full. A pair that is 80 %
 #: alike has fewer once in 10 million times.
 LIKELY = 0.65
+#: Tasks among which the copies of one text are dealt.
+COPY_PARTS = 16
 #: Binary logarithm of how many numbers count the shingles, whatever the size of the corpus.
 COUNTERS = 20
 
@@ -169,16 +172,16 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     Rows with one doc_id have one text; repeated rows are all given. A document without words is
     linked with nothing and is its own component, as is one with a NULL id.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
-    ship_package(documents.sparkSession)
-    sketches = sketch(documents, size).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    sketches = sketch(documents, size).withColumn("part", F.monotonically_increasing_id() % COPY_PARTS).checkpoint()
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "set_low", "set_high"]
-    classes = usable.groupBy(*same).agg(F.min("doc_id").alias("class"), F.min_by("row", "doc_id").alias("first_row"))
-    # One row stands for its class, also where the row with the smallest doc_id is repeated.
-    first = lambda c: F.when(F.col("row") == F.col("first_row"), F.col(c)).alias(c)
-    members = usable.join(classes, same).select("doc_id", "class", "n_shingles", first("bands"), first("minima")).checkpoint()
-    firsts = members.where("bands is not null")
+    # One row stands for all texts with one set; only copies have to be told whom they are copies of.
+    first = F.min_by(F.struct("bands", "minima"), "doc_id").alias("first")
+    classes = usable.groupBy(*same).agg(F.min("doc_id").alias("class"), F.count("*").alias("copies"), first).checkpoint()
+    firsts = classes.select(F.col("class").alias("doc_id"), "n_shingles", "first.bands", "first.minima")
     bands = firsts.select("doc_id", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = bands.join(leaders.select("band", "leader"), "band").checkpoint()
@@ -188,30 +191,39 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     first_link = likely.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     # Only texts that share a band are ever compared. They are written once, so that later steps
     # don't move all texts again.
-    kept = f"{fresh_dir(documents.sparkSession, 'near-duplicates')}/texts"
+    kept = f"{fresh_dir(spark, 'near-duplicates')}/texts"
     documents.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]).write.parquet(kept)
-    texts = documents.sparkSession.read.parquet(kept)
+    texts = spark.read.parquet(kept)
     links = _confirmed(first_link, texts, size, percent).checkpoint()
-    groups = connected_components(links).checkpoint()
+    free_unused(spark)
+    # Two steps along these links lead most documents to the first one of their group. Those that
+    # they don't are compared needlessly, which does no harm.
+    onward = links.select(F.col("b").alias("a"), F.col("a").alias("further"))
+    roots = links.join(onward, "a", "left").select("b", F.coalesce("further", "a").alias("root"))
+    of = lambda x: roots.select(F.col("b").alias(x), F.col("root").alias(f"root_{x}"))
+    rest = likely.join(first_link, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+    rest = rest.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    groups = connected_components(links.union(_confirmed(rest, texts, size, percent)))
+    free_unused(spark)
 
-    def apart(pairs: DataFrame) -> DataFrame:
-        of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
-        found = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-        return found.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-
-    rest = apart(likely.join(first_link, ["a", "b"], "left_anti"))
-    links = links.union(_confirmed(rest, texts, size, percent)).checkpoint()
-    groups = connected_components(links).checkpoint()
     grouped = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("band")
     open_texts = grouped.join(split, "band").select("doc_id", "group").distinct()
     across = _across_groups(rare_shingles(texts, size, percent).join(open_texts, "doc_id"), percent)
     rest = _likely(across, firsts).join(likely, ["a", "b"], "left_anti")
-    links = links.union(_confirmed(rest, texts, size, percent))
-    groups = connected_components(links).checkpoint()
-
-    components = members.join(groups.select(F.col("node").alias("class"), "component"), "class", "left").select("doc_id", "n_shingles", F.coalesce("component", "class").alias("component_id"))
-    return components.union(sketches.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    links = _confirmed(rest, texts, size, percent).checkpoint()
+    if not links.isEmpty():
+        groups = connected_components(links.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    free_unused(spark)
+
+    component = classes.select(*same, "class", "copies").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    component = component.select(*same, "class", "copies", F.coalesce("component", "class").alias("component_id"))
+    single = component.where("copies = 1").select(F.col("class").alias("doc_id"), "n_shingles", "component_id")
+    # Copies of one text are dealt to COPY_PARTS tasks, each of which is told of their group.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))).alias("part")
+    copied = usable.select("doc_id", *same, "part").join(component.where("copies > 1").select(*same, "component_id", parts), [*same, "part"])
+    alone = sketches.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return single.union(copied.select("doc_id", "n_shingles", "component_id")).union(alone)
 
 
 def run_group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
