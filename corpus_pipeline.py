@@ -3,8 +3,6 @@ passages out, credentials blanked, sources mixed to their target weights."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of documents that share 80 % of their five-word shingles, one row: that with the
     smallest doc_id, or without one if none has any. Documents without words stay, repeated rows once."""
-    # Rows without an id get a number above all ids, the same for equal rows.
-    number = F.xxhash64(*docs.columns).cast("decimal(20,0)") + F.lit(Decimal(2**64))
-    key = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), number.cast("decimal(20,0)"))
+    # Rows without an id get a number above the ids in use, the same for equal rows.
+    number = F.xxhash64(*docs.columns).bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    key = F.coalesce(F.col("doc_id").cast("long"), number)
     groups = near_duplicates.group_near_duplicates(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "key")
     copies = groups.where("key <> component_id").select("key")
     repeated = groups.where("key = component_id").groupBy("key").count().where("count > 1").select("key")
