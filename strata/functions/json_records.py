@@ -18,6 +18,8 @@ from strata.schemas import RAW_SCHEMA, RECORD_FIELDS
 from strata.session import ship_package
 
 _SPACE = re.compile(r"[ \t\n\r]*")
+#: Half of a character that takes two `\\u` escapes; no UTF-8 text can hold it.
+_UNPAIRED = re.compile("[\ud800-\udfff]")
 
 
 class _Number(str):
@@ -31,10 +33,24 @@ def _no_constant(name: str):
 _DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_no_constant)
 
 
-def split_array(text: str | None) -> list[str] | None:
-    """The source text of each element; None unless the text is one valid JSON array."""
+def parse_json(text: str) -> object:
+    """The value of a strict JSON text; ValueError for anything else, nesting too deep to read included."""
+    try:
+        return _DECODER.decode(text)
+    except RecursionError as error:
+        raise ValueError("nested too deep") from error
+
+
+def split_array(text: str | bytes | None) -> list[str] | None:
+    """The source text of each element; None unless the text is one valid JSON array, in UTF-8 where
+    it comes as bytes."""
     if text is None:
         return None
+    if isinstance(text, bytes):
+        try:
+            text = text.decode()
+        except UnicodeDecodeError:
+            return None
     skip = lambda i: _SPACE.match(text, i).end()
     at, found = skip(0), []
     if text[at : at + 1] != "[":
@@ -64,19 +80,22 @@ def _as_text(value: object) -> str:
 
 
 def match_record(element: str | None) -> dict[str, str | None] | None:
-    """The 16 fields of an object's text, each as text; None for anything but an object."""
+    """The 16 fields of an object's text, each as text; None for anything but an object.
+
+    An unpaired surrogate escape becomes the replacement character U+FFFD.
+    """
     try:
-        record = _DECODER.decode(element or "")
-    except (ValueError, RecursionError):
+        record = parse_json(element or "")
+    except ValueError:
         return None
     if not isinstance(record, dict):
         return None
-    plain = lambda v: v if v is None or isinstance(v, str) else _as_text(v)
+    plain = lambda v: v if v is None else _UNPAIRED.sub("\ufffd", v if isinstance(v, str) else _as_text(v))
     return {f: plain(record.get(f)) for f in RECORD_FIELDS}
 
 
 def json_array_elements(text: Column) -> Column:
-    """Elements of a JSON array as their source text; NULL when the text is not one JSON array."""
+    """Elements of a JSON array (text or UTF-8 bytes) as their source text; NULL when it is not one."""
     ship_package()
 
     @F.arrow_udf(ArrayType(StringType()))
@@ -87,8 +106,8 @@ def json_array_elements(text: Column) -> Column:
 
 
 def is_json_object(element: Column) -> Column:
-    """True when the element text is a JSON object."""
-    return F.json_object_keys(element).isNotNull()
+    """True when an element, the source text of one JSON value, is an object."""
+    return element.startswith("{")
 
 
 def record_fields(element: Column) -> Column:

@@ -202,13 +202,15 @@ def run_silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_layer_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the listed clean-layer files into a layer and report what landed, with MD5s
     read back from the published files."""
-    from strata.sources.listing import list_files
+    from strata.sources.listing import LISTING_SCHEMA, list_files
 
     dest = fresh_dir(spark, "publish")
     published = publish_files(load_table(spark, tables_dir, "layer_files"), dest, "silver", "lake/silver/")
     # Run the copy once for its effect; the report is read from the published files.
     published.write.format("noop").mode("overwrite").save()
-    return list_files(spark, f"{dest}/silver").select(
+    fs, path = lake.hadoop_path(spark, f"{dest}/silver")
+    files = list_files(spark, f"{dest}/silver") if fs.exists(path) else spark.createDataFrame([], LISTING_SCHEMA)
+    return files.select(
         F.regexp_extract("path", r"/(silver/.*)$", 1).alias("target"),
         F.octet_length("content").cast("bigint").alias("length"),
         F.md5("content").alias("content_md5"),

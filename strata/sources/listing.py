@@ -13,16 +13,15 @@ from __future__ import annotations
 
 import csv
 import io
-from itertools import islice
-import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json_records import is_json_object, json_array_elements, record_fields
+from strata.functions.json_records import is_json_object, json_array_elements, parse_json, record_fields
 from strata.lake import check_layer
 from strata.schemas import PARTITION_KEY, RECORD_FIELDS
 from strata.session import ship_package
@@ -105,7 +104,7 @@ def json_files(listing: DataFrame) -> DataFrame:
 
 
 def _parsed_json(files: DataFrame) -> DataFrame:
-    return files.select("path", json_array_elements(F.col("content").cast("string")).alias("elements"))
+    return files.select("path", json_array_elements(F.col("content")).alias("elements"))
 
 
 def json_array_records(files: DataFrame) -> DataFrame:
@@ -186,22 +185,24 @@ def _csv_rows(text: str):
     return filter(None, csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False))
 
 
+def csv_records(content: bytes) -> Iterator[tuple[str | None, ...]] | None:
+    """The 16 fields of each record of a CSV file, by its header's names; None without a header."""
+    reader = _csv_rows(content.decode("utf-8", errors="replace"))
+    header = next(reader, None)
+    if header is None:
+        return None
+    index = {name: i for i, name in enumerate(header) if name is not None}
+    places = [index.get(f) for f in RECORD_FIELDS]
+    return (tuple(rec[i] if i is not None and i < len(rec) else None for i in places) for rec in reader)
+
+
 def _decode_csv(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = CSV_OUTPUT.fieldNames()
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            if content is None or len(content) == 0:
-                continue
-            reader = _csv_rows(bytes(content).decode("utf-8", errors="replace"))
-            header = next(reader, None)
-            if header is None:
-                continue
-            index = {name: i for i, name in enumerate(header) if name is not None}
-            places = [index.get(f) for f in RECORD_FIELDS]
-            records = enumerate(reader, start=1)
+            records = enumerate(csv_records(bytes(content or b"")) or (), start=1)
             while chunk := list(islice(records, CSV_CHUNK)):
-                rows = [(path, line, *(rec[i] if i is not None and i < len(rec) else None for i in places)) for line, rec in chunk]
-                yield pd.DataFrame(rows, columns=names)
+                yield pd.DataFrame([(path, line, *rec) for line, rec in chunk], columns=names)
 
 
 def csv_scan(listing: DataFrame) -> DataFrame:
@@ -291,8 +292,8 @@ AUTO_OUTPUT = T.StructType(
 def _probe_file(fmt: str, content: bytes) -> tuple[bool, int | None]:
     if fmt == "json":
         try:
-            value = json.loads(content.decode("utf-8"))
-        except (ValueError, UnicodeDecodeError):
+            value = parse_json(content.decode())
+        except ValueError:
             return False, None
         return True, len(value) if isinstance(value, list) else 1
     if fmt == "parquet":

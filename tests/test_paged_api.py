@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from strata.sources.paged_api import PageFetchError, fetch_page, fetch_records, read_pages
+from strata.sources.paged_api import SLACK, PageFetchError, Turns, fetch_page, fetch_records, page_schedule, read_pages
 
 
 def write_pages(folder, pages):
@@ -17,7 +17,7 @@ def test_retry_rule_waits_one_then_two_seconds(tmp_path):
     url = write_pages(tmp_path, {1: '[{"id": "1"'})  # truncated body, made up for the test
     waits = []
     body, attempts, err = fetch_page(url.format(page=1), max_attempts=3, backoff=1.0, sleep=waits.append)
-    assert body is None and attempts == 3 and "JSONDecodeError" in err
+    assert body is None and attempts == 3 and "ValueError" in err
     assert waits == [1.0, 2.0]
     ok, attempts, err = fetch_page(url.format(page=9), sleep=waits.append)
     assert ok == "[]" and attempts == 1 and err is None
@@ -27,7 +27,8 @@ def test_pages_fetched_on_executors_until_the_first_empty_page(spark, tmp_path):
     pages = {p: json.dumps([{"id": f"{p}-{i}"} for i in range(3 if p != 4 else 1)]) for p in range(1, 8)}
     url = write_pages(tmp_path, pages)
     fetched = read_pages(spark, url, max_partitions=3, backoff=0)
-    assert fetched.count() == 7
+    # Each of the three partitions asks for one page beyond the end.
+    assert fetched.count() == 7 + 3
     recs = fetch_records(fetched, run_id=5).orderBy("page", "pos").collect()
     assert len(recs) == 19 and recs[0].run_id == 5 and json.loads(recs[-1].record) == {"id": "7-2"}
 
@@ -38,3 +39,31 @@ def test_failed_page_raises_or_stops(spark, tmp_path):
     with pytest.raises(PageFetchError):
         fetch_records(fetched)
     assert [json.loads(r.record)["id"] for r in fetch_records(fetched, on_error="stop").collect()] == ["a"]
+
+
+def test_requests_of_all_partitions_are_a_pause_apart(spark, tmp_path):
+    pages = {p: "[1]" for p in range(1, 12)} | {12: "[]", 13: "[2]"}
+    rows = page_schedule(spark, write_pages(tmp_path, pages), max_partitions=3, pause=0.1).orderBy("page").collect()
+    assert [(r["page"], r["records"]) for r in rows] == [(p, 1) for p in range(1, 12)] + [(12, 0)]
+    starts = sorted(r["requested_at"] for r in rows)
+    assert min((b - a).total_seconds() for a, b in zip(starts, starts[1:])) >= 0.1
+
+
+def test_late_and_early_turns():
+    """Partitions whose clocks run on their own, each request taking a different time."""
+    import random
+
+    r, starts = random.Random(1), []
+    for number in range(5):
+        now = [1000.0 + number / 7]
+
+        def sleep(seconds):
+            now[0] += seconds + r.choice([0, 0.01, 0.2])
+
+        turns = Turns(number, 5, 0.1, clock=lambda: now[0], sleep=sleep)
+        for _ in range(40):
+            turns.wait()
+            starts.append(turns.started)
+            now[0] += r.choice([0, 0.05, 0.7, 3])
+    starts.sort()
+    assert min(b - a for a, b in zip(starts, starts[1:])) >= 0.1 - 1e-6 and SLACK > 0

@@ -100,3 +100,68 @@ def test_summary_is_stored_in_order(spark, tmp_root):
     files = sorted(glob.glob(f"{tmp_root}/gold/**/part-*.parquet", recursive=True))
     counts = [n for f in files for n in pq.ParquetFile(f).read()["brewery_count"].to_pylist()]
     assert len(counts) == 50 and counts == sorted(counts, reverse=True)
+
+
+def listing(spark, files):
+    """A listing of files given by path and bytes, broken ones made up for the test."""
+    return spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in files.items()], "path string, modification_time timestamp, length long, content binary")
+
+
+def parquet_bytes(columns):
+    import io
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    out = io.BytesIO()
+    pq.write_table(pa.table(columns), out, row_group_size=2)
+    return out.getvalue()
+
+
+def lake_files():
+    return {
+        "lake/a.json": b'[{"id":"1","name":"x\\ud83d","latitude":1.50,"longitude":" -7e1 "}, 5, {"id":"2","longitude":"N/A"}]',
+        "lake/cut.JSON": '[{"id":"é'.encode()[:-1], "lake/cut2.json": '[{"id":"é"}]'.encode().replace(b"\xa9", b""), "lake/nan.json": b"[NaN]", "lake/deep.json": b"[" * 200_000 + b"]" * 200_000,
+        "lake/b.csv/": b'id,name,latitude\n007,"a,\nb",2\n\n8,,x\n', "lake/empty.csv": b"", "lake/note.txt": b"[]", "lake/none": b"\xff",
+        "lake/state_province=S/c.PARQUET": parquet_bytes({"id": ["1", "2", "3"], "latitude": [1.5, None, 3.0], "extra": [1, 2, 3]}),
+        "lake/d.parquet": b"PAR1",
+    }
+
+
+def test_records_by_extension(spark):
+    from strata.sources.auto_records import auto_format_records
+
+    records, rejected = auto_format_records(listing(spark, lake_files()))
+    got = {(r["path"], r["format"], r["pos"]): (r["id"], r["name"], r["longitude"], r["latitude"], r["state_province"]) for r in records.collect()}
+    parquet = ("lake/state_province=S/c.PARQUET", "parquet")
+    assert got == {
+        ("lake/a.json", "json", 0): ("1", "x�", -70.0, 1.5, None), ("lake/a.json", "json", 2): ("2", None, None, None, None),
+        ("lake/b.csv/", "csv", 0): ("007", "a,\nb", None, 2.0, None), ("lake/b.csv/", "csv", 1): ("8", None, None, None, None),
+        (*parquet, 0): ("1", None, None, 1.5, None), (*parquet, 1): ("2", None, None, None, None), (*parquet, 2): ("3", None, None, 3.0, None),
+    }
+    assert {r["path"] for r in rejected.collect()} == {"lake/cut.JSON", "lake/cut2.json", "lake/nan.json", "lake/deep.json", "lake/empty.csv", "lake/d.parquet"}
+    with pytest.raises(ValueError, match="unsupported format"):
+        auto_format_records(listing(spark, {}), "xml")
+    records, rejected = auto_format_records(listing(spark, {"a.txt": b"[{}]", "b.csv": b'[{"id":"1"}]', "c.json": b"id\n1\n"}), "json")
+    assert {(r["path"], r["format"], r["id"]) for r in records.collect()} == {("a.txt", "json", None), ("b.csv", "json", "1")}
+    assert [r["path"] for r in rejected.collect()] == ["c.json"]
+
+
+def test_one_bad_file_does_not_fail_the_others(spark):
+    from strata.sources.listing import json_array_scan, parquet_file_scan
+
+    files = listing(spark, lake_files())
+    records, rejected = json_array_scan(files)
+    assert [(r["pos"], r["name"], r["latitude"]) for r in records.collect()] == [(0, "x�", "1.50"), (2, None, None)]
+    assert len(rejected.collect()) == 4
+    scanned = {r["path"]: (r["valid"], r["rows"]) for r in auto_format_scan(files).collect()}
+    assert scanned["lake/nan.json"] == scanned["lake/deep.json"] == scanned["lake/cut2.json"] == (False, None) and scanned["lake/a.json"] == (True, 3)
+    stored = parquet_file_scan(files.where("path like '%PARQUET'")).collect()
+    assert [(r["id"], r["latitude"], r["name"]) for r in stored] == [("1", 1.5, None), ("2", None, None), ("3", 3.0, None)]
+
+
+def test_publishing_no_files_gives_no_rows(spark, tmp_root):
+    from strata.plans.exports import run_layer_write
+
+    listing(spark, {"lake/exports/a.csv": b"id\n"}).write.parquet(f"{tmp_root}/layer_files.parquet")
+    assert run_layer_write(spark, tmp_root).collect() == []
