@@ -49,10 +49,15 @@ def replace_runs(spark: SparkSession, clean: DataFrame, path: str, runs: list[in
     # A fixed number of tasks: merged into fewer, they would create the many folders one by one.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clean.where(F.col("run_id").isin(runs)).repartition(tasks, "run_id", PARTITION_KEY).write.partitionBy("run_id", PARTITION_KEY).parquet(f"{path}/version={version}")
+    name_version(spark, path, version, runs)
+
+
+def name_version(spark: SparkSession, path: str, version: str, runs: list[int]) -> None:
+    """Makes a written version the current one of some runs. Markers are listed once for all of them."""
     fs, _ = hadoop_path(spark, path)
+    latest = {run: int(name.split("-")[0]) for name, run in sorted(_markers(spark, path))}
     for run in runs:
-        older = [v for v, r in _markers(spark, path) if r == run]
-        number = max((int(v.split("-")[0]) for v in older), default=0) + 1
+        number = latest.get(run, 0) + 1
         fs.create(hadoop_path(spark, f"{path}/_current/run_id={run}/{number:08d}-{version}")[1], False).close()
 
 
