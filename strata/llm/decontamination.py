@@ -1,35 +1,39 @@
 """Finding passages of benchmarks in documents, changed words included.
 
-Spaced seeds are fixed masks over ten words that look at some places and ignore the others, so that
-a changed word breaks only the seeds that look at it. Where a document and a benchmark item share a
-seed's hash, their words are compared place by place around it.
+Spaced seeds are fixed masks over up to ten words that look at some places and ignore the others, so that
+a changed word breaks only the seeds that look at it. Benchmark and documents are joined on their seeds'
+hashes; a sieve of fixed size spares the join most document seeds that no benchmark item has. Where both
+have a seed, their words are compared place by place around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
+from strata.llm.token_ids import ranges
 from strata.llm.tokens import LETTERS, Words, chunks, find_words, mixed, text_bytes
-from strata.session import ship_package
+from strata.session import fresh_dir, ship_package
 from strata.tables import load_table
 
 #: The places that each mask looks at. With two of thirteen words changed anywhere, at least one mask
 #: fits between or around the changes.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 5, 9), (0, 1, 4, 6, 9), (0, 3, 5, 6, 7), (0, 2, 4, 5, 8))
+#: Runs of words, for items shorter than a passage.
+RUNS = tuple(tuple(range(n)) for n in (1, 2, 3, 4))
 #: A passage is so many words, or a whole item that is shorter, of which at least this share agree.
 PASSAGE, LEAST_EQUAL = 13, 0.8
-#: Benchmark words that are looked for in one pass over the documents.
-WORDS_A_PASS = 500_000
-_SIEVE = 22
+#: Binary logarithm of the sieve's places. Up to a million benchmark words it stops most other seeds.
+SIEVE = 23
+#: Tasks among which the documents that share a seed or an item are dealt.
+PARTS = 16
 
 
 def _words(texts: pa.Array) -> Words:
@@ -46,128 +50,164 @@ def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mixed(h)
 
 
-@dataclass
-class Passages:
-    """The words of benchmark items, and for each mask its seeds in order, their places, and a sieve
-    that tells most hashes that are none of them."""
-
-    words: np.ndarray
-    first: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Passages:
-        words = _words(texts)
-        seeds = []
-        for mask in MASKS:
-            h = _seeds(words.hash, mask)
-            at = np.arange(h.size)
-            whole = np.searchsorted(words.first, at, side="right") == np.searchsorted(words.first, at + mask[-1], side="right")
-            order = at[whole][np.argsort(h[whole], kind="stable")]
-            sieve = np.zeros(1 << _SIEVE, bool)
-            sieve[h[order] >> np.uint64(64 - _SIEVE)] = True
-            seeds.append((h[order], order, sieve))
-        return cls(words.hash, words.first, seeds)
-
-    def find(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Rows of document, item, first word in either, words compared and words equal.
-
-        For each document, item and alignment of the two, the longest stretch that holds passages.
-        """
-        places = []
-        for mask, (seeds, at, sieve) in zip(MASKS, self.seeds):
-            h = _seeds(words, mask)
-            near = np.flatnonzero(sieve[h >> np.uint64(64 - _SIEVE)])
-            low, high = np.searchsorted(seeds, h[near]), np.searchsorted(seeds, h[near], side="right")
-            n = high - low
-            here = np.repeat(near, n)
-            there = at[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)] if n.sum() else here
-            same = np.searchsorted(first, here, side="right") == np.searchsorted(first, here + mask[-1], side="right")
-            places.append(np.stack([here, there], 1)[same])
-        hits = np.concatenate(places)
-        if not hits.size:
-            return np.zeros((0, 6), np.int64)
-        doc = np.searchsorted(first, hits[:, 0], side="right") - 1
-        item = np.searchsorted(self.first, hits[:, 1], side="right") - 1
-        found = []
-        for d, i, shift in np.unique(np.stack([doc, item, hits[:, 0] - hits[:, 1]], 1), axis=0):
-            a = max(int(self.first[i]), int(first[d] - shift))
-            b = min(int(self.first[i + 1]), int(first[d + 1] - shift))
-            span = min(PASSAGE, int(self.first[i + 1] - self.first[i]))
-            if b - a < span:
+def _item_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of an item and the places where they start.
+
+    In an item shorter than a passage, one word in five may differ. It is cut into one part more than
+    words may differ, so one part at least agrees whole.
+    """
+    if words.size >= PASSAGE:
+        found = [_seeds(words, mask) for mask in MASKS]
+        return np.concatenate(found), np.concatenate([np.arange(h.size) for h in found])
+    if not words.size:
+        return words, np.zeros(0, np.int64)
+    differ = int(words.size - np.ceil(words.size * LEAST_EQUAL - 1e-9))
+    cuts = np.linspace(0, words.size, differ + 2).astype(int)
+    return np.concatenate([_seeds(words[a:b], tuple(range(b - a))) for a, b in zip(cuts, cuts[1:])]), cuts[:-1]
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.insert(np.cumsum(lengths), 0, 0), pa.int32()), pa.array(values))
+
+
+def _numbers(count: int, seen: int) -> pa.Array:
+    """Numbers that no other row of the same table has."""
+    return pa.array((TaskContext.get().partitionId() << 40) + seen + np.arange(count))
+
+
+_SHAPE = "row bigint, words array<bigint>, seeds array<bigint>, places array<bigint>"
+
+
+def _read_items(benchmark: DataFrame) -> DataFrame:
+    """Each item's number, id, words, seeds and their places."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for b in chunks(batches):
+            words = _words(b["text"])
+            found = [_item_seeds(words.hash[x:y]) for x, y in zip(words.first[:-1], words.first[1:])]
+            n = np.array([s.size for s, _ in found])
+            seeds, places = (np.concatenate(c) for c in zip(*found))
+            yield pa.RecordBatch.from_arrays([b["item_id"], _numbers(len(b), seen), _lists(words.hash.view(np.int64), np.diff(words.first)), _lists(seeds.view(np.int64), n), _lists(places.astype(np.int64), n)],
+                                             ["item_id", "row", "words", "seeds", "places"])
+            seen += len(b)
+
+    return benchmark.select("item_id", "text").mapInArrow(read, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_SHAPE}")
+
+
+def _sieve_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two places for each hash, from its upper and its lower bits."""
+    return seeds >> np.uint64(64 - SIEVE), seeds & np.uint64((1 << SIEVE) - 1)
+
+
+def _sieve(items: DataFrame) -> np.ndarray:
+    """Marks both places of every benchmark seed. Only places come to the driver, 2**SIEVE at most."""
+    seed = F.explode("seeds").alias("seed")
+    upper, lower = F.shiftrightunsigned("seed", 64 - SIEVE), F.col("seed").bitwiseAND(F.lit((1 << SIEVE) - 1))
+    marks = np.zeros((2, 1 << SIEVE), bool)
+    for half, place in enumerate((upper, lower)):
+        marks[half, items.select(seed).select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True
+    return marks
+
+
+def _read_stretches(documents: DataFrame, shared: Broadcast, masks: tuple) -> DataFrame:
+    """Stretches of documents around seeds that pass the sieve, with these seeds and their places."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sieve, seen = shared.value, 0
+        for b in chunks(batches):
+            words = _words(b["text"])
+            places, seeds = [], []
+            for mask in masks:
+                h = _seeds(words.hash, mask)
+                near = np.flatnonzero(sieve[0][h >> np.uint64(64 - SIEVE)])
+                near = near[sieve[1][_sieve_places(h[near])[1]]]
+                places.append(near)
+                seeds.append(h[near])
+            place, seed = np.concatenate(places), np.concatenate(seeds)
+            if not place.size:
                 continue
-            equal = np.cumsum(np.insert(words[a + shift : b + shift] == self.words[a:b], 0, False))
-            good = np.flatnonzero(equal[span:] - equal[:-span] >= LEAST_EQUAL * span)
-            if good.size:
-                s, e = int(good[0]), int(good[-1]) + span
-                found.append((d, i, a + s + shift - first[d], a + s - self.first[i], e - s, equal[e] - equal[s]))
-        return np.array(found, np.int64).reshape(-1, 6)
-
-
-def _passes(benchmark: DataFrame) -> Iterator[tuple[list, Passages]]:
-    """The benchmark's items in blocks of a bounded number of words, each small enough for every task."""
-    ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        ids.append(row[0])
-        texts.append(row[1])
-        size += len(row[1].split())
-        if size >= WORDS_A_PASS:
-            yield ids, Passages.of(pa.array(texts, pa.string()))
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, Passages.of(pa.array(texts, pa.string()))
+            order = np.argsort(place, kind="stable")
+            place, seed = place[order], seed[order]
+            document = np.searchsorted(words.first, place, side="right") - 1
+            # A passage around one seed ends before the next stretch begins.
+            new = np.flatnonzero(np.insert((np.diff(place) > 2 * PASSAGE) | (np.diff(document) > 0), 0, True))
+            last = np.append(new[1:], place.size) - 1
+            owner = document[new]
+            start = np.maximum(place[new] - PASSAGE, words.first[owner])
+            end = np.minimum(place[last] + PASSAGE, words.first[owner + 1])
+            n = last - new + 1
+            columns = [b["doc_id"].take(pa.array(owner)), pa.array(start - words.first[owner]), _numbers(new.size, seen), _lists(words.hash[ranges(start, end - start)].view(np.int64), end - start),
+                       _lists(seed.view(np.int64), n), _lists(place - np.repeat(start, n), n)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "row", "words", "seeds", "places"])
+            seen += new.size
+
+    return documents.select("doc_id", "text").mapInArrow(read, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, start bigint, {_SHAPE}")
+
+
+def _alike(stretch: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
+    """First item word, words compared and words equal of the passages that a stretch has of an item,
+    the item's first word lying at `shift`; None without a passage."""
+    a, b, span = max(0, -shift), min(item.size, stretch.size - shift), min(PASSAGE, item.size)
+    if b - a < span:
+        return None
+    equal = np.cumsum(np.insert(stretch[a + shift : b + shift] == item[a:b], 0, False))
+    good = np.flatnonzero(equal[span:] - equal[:-span] >= LEAST_EQUAL * span - 1e-9)
+    if not good.size:
+        return None
+    first, end = int(good[0]), int(good[-1]) + span
+    return a + first, end - first, int(equal[end] - equal[first])
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each benchmark passage in a document: doc_id, item_id, the first word of the passage
     in either, the number of words compared and of those that agree.
 
-    Words are runs of letters and digits in any case. Large benchmarks take one pass over the
-    documents for each half million words. Clean, empty and NULL texts give no row; items without
-    words match nothing; repeated rows give repeated finds.
+    Words are runs of letters and digits in any case. Items of any length are found: one under 13
+    words counts whole, with one word in five changed at most. Clean, empty and NULL texts give no
+    row; items without words match nothing; repeated rows give repeated finds.
     """
     spark = documents.sparkSession
     ship_package(spark)
+    # Both are written once, since the join first takes their seeds and then their words.
+    root = fresh_dir(spark, "leaks")
+    _read_items(benchmark).write.parquet(f"{root}/items")
+    items = spark.read.parquet(f"{root}/items")
+    short = items.where((F.size("words") > 0) & (F.size("words") < PASSAGE)).limit(1).count()
+    _read_stretches(documents, spark.sparkContext.broadcast(_sieve(items)), MASKS + RUNS if short else MASKS).write.parquet(f"{root}/stretches")
+    stretches = spark.read.parquet(f"{root}/stretches")
+
+    # A passage may lie in a third of all documents, so each part of them meets a copy of the items.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    part = F.pmod(F.xxhash64("row"), F.lit(PARTS)).cast("int").alias("part")
+    each = F.explode(F.arrays_zip("seeds", "places")).alias("at")
+    asked = stretches.select("row", part, each).select("row", "part", F.col("at.seeds").alias("seed"), F.col("at.places").alias("place"))
+    known = items.select(F.col("row").alias("item"), each).select("item", F.col("at.seeds").alias("seed"), F.col("at.places").alias("item_place"), parts)
+    pairs = asked.join(known, ["seed", "part"]).select("row", "part", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    whole = pairs.join(stretches.select("row", "doc_id", "start", "words"), "row").join(items.select(F.col("row").alias("item"), "item_id", F.col("words").alias("item_words"), parts), ["item", "part"])
     names = ["doc_id", "item_id", "first_word", "item_word", "n_compared", "n_equal"]
-    kinds = [documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString(), *["bigint"] * 4]
-    schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
-    found = spark.createDataFrame([], schema)
-    for ids, passages in _passes(benchmark):
-        shared = spark.sparkContext.broadcast((ids, passages))
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, passages = shared.value
-            items = pa.array(ids)
-            for b in chunks(batches):
-                words = _words(b["text"])
-                rows = passages.find(words.hash, words.first)
-                if len(rows):
-                    yield pa.RecordBatch.from_arrays([b["doc_id"].take(pa.array(rows[:, 0])), items.take(pa.array(rows[:, 1])), *map(pa.array, rows[:, 2:].T)], names)
-
-        found = found.unionByName(documents.select("doc_id", "text").mapInArrow(scan, schema))
-    return found
-
-
-def leaks(text: Column, benchmark: DataFrame) -> Column:
-    """Column that tells whether a text holds a passage of the benchmark; false for NULL."""
-    spark = benchmark.sparkSession
-    ship_package(spark)
-    found = F.lit(False)
-    for _, passages in _passes(benchmark):
-        found = found | _holds_any(spark.sparkContext.broadcast(passages))(text)
-    return found
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            found, rows = [], []
+            for i, (stretch, item, start, shift) in enumerate(zip(b["words"], b["item_words"], b["start"].to_pylist(), b["shift"].to_pylist())):
+                passage = _alike(stretch.values.to_numpy(), item.values.to_numpy(), shift)
+                if passage:
+                    rows.append(i)
+                    found.append((start + shift + passage[0], *passage))
+            if rows:
+                taken = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([b["doc_id"].take(taken), b["item_id"].take(taken), *(pa.array(c, pa.int64()) for c in zip(*found))], names)
+
+    kinds = [documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString(), *["bigint"] * 4]
+    return whole.select("doc_id", "item_id", "start", "shift", "words", "item_words").mapInArrow(verify, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
-def _holds_any(shared: Broadcast) -> Callable[[Column], Column]:
-    @F.arrow_udf(BooleanType())
-    def holds(texts: pa.Array) -> pa.Array:
-        out = []
-        for b in chunks([pa.RecordBatch.from_arrays([texts], ["text"])]):
-            words = _words(b["text"])
-            out.append(np.isin(np.arange(len(b)), shared.value.find(words.hash, words.first)[:, 0]))
-        return pa.array(np.concatenate(out) if out else [], pa.bool_())
 
-    return holds
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Rows whose text holds no passage of the benchmark, whatever their ids; NULL texts stay."""
+    digest = F.struct(F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"))
+    leaked = find_leaks(documents.select(digest.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    return documents.join(leaked, digest == F.col("leaked"), "left_anti")
 
 
 def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

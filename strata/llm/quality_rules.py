@@ -28,7 +28,8 @@ RULES = {
     "few_repeated_lines": ("greatest(n_dup_lines - 1, 0) / n_lines", 0.1, 0.3),
     "few_repeated_words": ("n_repeat_words / n_words", 0.15, 0.35),
     "usual_word_length": ("abs(word_chars / n_words - 6)", 2.5, 5.0),
-    "varied_words": ("if(n_words <= 2000, 1 - n_distinct / n_words, null)", 0.6, 0.85),
+    # Texts of any length that use words as freely have as many distinct ones for this power of all.
+    "varied_words": ("power(n_words, 0.7) / n_distinct", 0.5, 0.9),
 }
 
 
