@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Needs a checkpoint folder. Each round's edges are written there, so a lost executor costs no
     more than the round at hand. Loops and repeated edges do no harm; a NULL end drops the edge.
     """
-    known = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    known = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).checkpoint()
     while True:
         both = known.union(known.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, larger_only=True).where("a <> b")

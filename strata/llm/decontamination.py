@@ -95,19 +95,25 @@ def _read_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(read, f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, {_SHAPE}")
 
 
-def _sieve_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two places for each hash, from its upper and its lower bits."""
-    return seeds >> np.uint64(64 - SIEVE), seeds & np.uint64((1 << SIEVE) - 1)
+def _marked(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _passing(sieve: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Which seeds have both of their places marked: one from the upper bits, one from the lower."""
+    near = np.flatnonzero(_marked(sieve[0], seeds >> np.uint64(64 - SIEVE)))
+    return near[_marked(sieve[1], seeds[near] & np.uint64((1 << SIEVE) - 1))]
 
 
 def _sieve(items: DataFrame) -> np.ndarray:
-    """Marks both places of every benchmark seed. Only places come to the driver, 2**SIEVE at most."""
+    """A bit for each place, set at both places of every benchmark seed. Only places come to the driver,
+    2**SIEVE at most."""
     seed = F.explode("seeds").alias("seed")
     upper, lower = F.shiftrightunsigned("seed", 64 - SIEVE), F.col("seed").bitwiseAND(F.lit((1 << SIEVE) - 1))
     marks = np.zeros((2, 1 << SIEVE), bool)
     for half, place in enumerate((upper, lower)):
         marks[half, items.select(seed).select(place.alias("place")).distinct().toArrow()["place"].to_numpy()] = True
-    return marks
+    return np.packbits(marks, axis=1, bitorder="little")
 
 
 def _read_stretches(documents: DataFrame, shared: Broadcast, masks: tuple) -> DataFrame:
@@ -120,8 +126,7 @@ def _read_stretches(documents: DataFrame, shared: Broadcast, masks: tuple) -> Da
             places, seeds = [], []
             for mask in masks:
                 h = _seeds(words.hash, mask)
-                near = np.flatnonzero(sieve[0][h >> np.uint64(64 - SIEVE)])
-                near = near[sieve[1][_sieve_places(h[near])[1]]]
+                near = _passing(sieve, h)
                 places.append(near)
                 seeds.append(h[near])
             place, seed = np.concatenate(places), np.concatenate(seeds)
@@ -174,7 +179,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     _read_items(benchmark).write.parquet(f"{root}/items")
     items = spark.read.parquet(f"{root}/items")
     short = items.where((F.size("words") > 0) & (F.size("words") < PASSAGE)).limit(1).count()
-    _read_stretches(documents, spark.sparkContext.broadcast(_sieve(items)), MASKS + RUNS if short else MASKS).write.parquet(f"{root}/stretches")
+    sieve = spark.sparkContext.broadcast(_sieve(items))
+    _read_stretches(documents, sieve, MASKS + RUNS if short else MASKS).write.parquet(f"{root}/stretches")
+    sieve.destroy()
     stretches = spark.read.parquet(f"{root}/stretches")
 
     # A passage may lie in a third of all documents, so each part of them meets a copy of the items.

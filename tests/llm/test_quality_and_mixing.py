@@ -28,6 +28,16 @@ def test_counts_and_verdicts(make_documents, prose):
     assert quality_rules.judge_quality(make_documents({}, extra=True)).collect() == []
 
 
+def test_few_words_in_changing_order_are_noticed_at_every_length(make_documents, prose):
+    import random
+
+    r, few = random.Random(4), prose(25, 40).split()
+    dull = lambda n: " ".join(r.choice(few) for _ in range(n))
+    texts = {0: dull(400), 1: dull(1900), 2: dull(9000), 10: prose(400, 1), 11: prose(1900, 2), 12: prose(9000, 3)}
+    votes = {x["doc_id"]: x["varied_words"] for x in quality_rules.judge_quality(make_documents(texts)).collect()}
+    assert votes == {0: -1, 1: -1, 2: -1, 10: 1, 11: 1, 12: 1}
+
+
 @pytest.mark.parametrize("sizes", [{"a": 100, "b": 100, None: 100}, {"a": 5, "b": 1000, "c": 300, "d": 0, None: 80}, {"a": 10}])
 def test_targets(spark, sizes):
     names = sorted((s for s in sizes if s), key=str) + [None] * (None in sizes)
