@@ -10,11 +10,14 @@ only with those that have the same one. Texts lie in pages, anchors in shards, o
 4. the answers go back to the pages, where texts are cut.
 
 So a passage that a third of all texts share costs each page one entry, and its symbols are sent once.
+A phrase that many texts have in different surroundings gives as many different pieces with one anchor.
+Shards that such anchors would overfill are found beforehand; their windows are dealt singly, each by
+its own hash, so that equal ones still meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tokens import mixed
+from strata.llm.tokens import chunks, mixed
 from strata.session import ship_package
 
 #: Bytes of text in a page, and for each shard.
 PAGE_BYTES = 2 << 20
+#: Crowded shards are looked for in one document of so many. They change how work is dealt, not what is found.
+PLANNED = 16
+#: A shard is crowded if it would get so many times the mean number of pieces.
+CROWDED = 4
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 30) - 1)
 _LAST_ID = 2**63 - 1
@@ -78,7 +85,9 @@ def prefix_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, np.cumprod(factors)
 
 
-def cut_pieces(s: Symbols, window: int, anchor: int) -> Pieces:
+def cut_pieces(s: Symbols, window: int, anchor: int, crowded: Callable[[np.ndarray], np.ndarray] | None = None) -> Pieces:
+    """Pieces of windows with one anchor. Where `crowded` says so of the anchor, each window is a piece
+    with its own hash as anchor."""
     n = s.codes.size - window + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
@@ -96,9 +105,14 @@ def cut_pieces(s: Symbols, window: int, anchor: int) -> Pieces:
     if not inside.size:
         return cut_pieces(Symbols(s.values[:0], s.codes[:0], s.bounds[:1]), window, anchor)
     first = np.flatnonzero(np.insert(least[inside][1:] != least[inside][:-1], 0, True))
-    start, count = inside[first], np.diff(np.append(first, inside.size))
+    count = np.diff(np.append(first, inside.size))
+    single = crowded(grams[least[inside[first]].astype(np.int64)]) if crowded else np.zeros(first.size, bool)
+    if single.any():
+        parts = np.where(single, count, 1)
+        first, count, single = _ranges(first, parts), np.repeat(np.where(single, 1, count), parts), np.repeat(single, parts)
+    start = inside[first]
     content = mixed((sums[start + count - 1 + window] - sums[start]) * factors[start] + count.astype(np.uint64))
-    return Pieces(text[start], start, count, grams[least[start].astype(np.int64)], content)
+    return Pieces(text[start], start, count, np.where(single, content, grams[least[start].astype(np.int64)]), content)
 
 
 def _flat(table: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -142,6 +156,22 @@ def _ranges(start: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
+def _crowded_shards(texts: DataFrame, search: Search, parts: int) -> np.ndarray:
+    """Shards that would get many times the mean number of pieces, in order: parts / CROWDED at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in chunks(batches, limit=PAGE_BYTES):
+            p = cut_pieces(search.read(b["text"]), search.window, search.anchor)
+            shards, n = np.unique(p.anchor[np.unique(p.content, return_index=True)[1]] % np.uint64(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(shards.astype(np.int64), -1)), pa.array(np.append(n, n.sum()))], ["shard", "n"])
+
+    some = texts.where(F.pmod(F.xxhash64("id", F.lit(PLANNED)), F.lit(PLANNED)) == 0).select("text")
+    loads = some.mapInArrow(count, "shard long, n long").groupBy("shard").agg(F.sum("n").alias("n"))
+    # The sum of all, under shard -1, comes first.
+    largest = loads.orderBy(F.desc("n"), "shard").limit(parts // CROWDED + 1).collect()
+    return np.array(sorted(r["shard"] for r in largest[1:] if r["n"] * parts > CROWDED * largest[0]["n"]), np.int64)
+
+
 def cut_repeats(documents: DataFrame, search: Search, finish: Callable[[pa.Array, Symbols, np.ndarray], dict[str, pa.Array]], schema: str) -> DataFrame:
     """doc_id and what `finish` makes of each page's texts, their symbols and a mark for each symbol
     that lies in a repeated window.
@@ -155,10 +185,12 @@ def cut_repeats(documents: DataFrame, search: Search, finish: Callable[[pa.Array
     parts = int(size // PAGE_BYTES) + 1
     paged = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("page"), F.col("doc_id").cast("long").alias("id"), "text")
     pages, window = paged.groupBy("page"), search.window
+    crowds = _crowded_shards(paged, search, parts)
+    crowded = (lambda anchors: np.isin((anchors % np.uint64(parts)).astype(np.int64), crowds)) if crowds.size else None
 
     def pieces(page: pa.Table) -> tuple[Symbols, Pieces]:
         s = search.read(page["text"].combine_chunks())
-        return s, cut_pieces(s, window, search.anchor)
+        return s, cut_pieces(s, window, search.anchor, crowded)
 
     def list_pieces(page: pa.Table) -> pa.Table:
         ids, (_, p) = _ids(page), pieces(page)

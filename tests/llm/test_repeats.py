@@ -5,9 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from strata.llm import repeats
+from strata.llm import passage_dedup, repeats
 from strata.llm.fm_index import FMIndex
 from strata.llm.passage_dedup import cut_passages
 from strata.llm.substring_dedup import SuffixSort, cut_substrings
@@ -79,3 +80,26 @@ def test_fm_index_counts_occurrences():
     for at, a, b in zip((0, 80), low, high):
         places = [*range(77), *range(80, 197)]
         assert b - a == sum((words[p : p + 4] == words[at : at + 4]).all() for p in places)
+
+
+def test_one_phrase_in_many_surroundings(make_documents, prose, monkeypatch):
+    """A phrase shorter than a window, in a third of all texts, makes no shard much larger than others."""
+    phrase = prose(30, 1)
+    texts = {i: prose(60, 100 + i) + (f" {phrase} " if i % 3 == 0 else " ") + prose(60, 9000 + i) for i in range(1200)}
+    texts |= {2000: texts[0], 2001: prose(5, 3) + texts[3][200:900]}
+    monkeypatch.setattr(repeats, "PAGE_BYTES", 5_000)
+    docs = make_documents(texts).selectExpr("doc_id id", "text")
+    search = repeats.Search(35, 8, passage_dedup._read, passage_dedup.repeated_windows)
+    parts = sum(map(len, texts.values())) // 5_000 + 1
+    crowds = repeats._crowded_shards(docs, search, parts)
+    s = passage_dedup._read(pa.array(texts.values()))
+    largest = {}
+    for name, rule in {"by anchor": None, "crowded ones singly": lambda a: np.isin((a % np.uint64(parts)).astype(int), crowds)}.items():
+        p = repeats.cut_pieces(s, 35, 8, rule)
+        loads = np.bincount((p.anchor % np.uint64(parts)).astype(int), minlength=parts)
+        largest[name] = loads.max() / loads.mean()
+    assert crowds.size and largest["by anchor"] > 4 > 2 > largest["crowded ones singly"], largest
+    got = {r["doc_id"]: r["n_removed"] for r in cut_passages(make_documents(texts)).collect()}
+    words = {i: t.split() for i, t in texts.items()}
+    times = Counter(tuple(w[j : j + 35]) for w in words.values() for j in range(len(w) - 34))
+    assert got == {i: len({k for j in range(len(w) - 34) if times[tuple(w[j : j + 35])] > 1 for k in range(j, j + 35)}) for i, w in words.items()}
