@@ -20,7 +20,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
     """doc_id, text and label (0 or 1) of labelled documents that aren't held out.
 
     Where there are more than `most` labels, those with the smallest hashed ids are taken, so the
-    choice doesn't depend on the order of rows.
+    choice doesn't depend on the order of rows. Of rows that repeat an id the one with the smallest
+    text counts, so there are never more than `most` rows.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & ~held_out(F.col("doc_id")))
@@ -28,4 +29,5 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: in
         .orderBy(F.xxhash64("doc_id"), "label").limit(most)
     )
     # At most `most` pairs of numbers.
-    return documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    texts = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen.distinct()), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))

@@ -54,14 +54,14 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-total)))
 
 
-def fit_balanced(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, penalty: float = 10.0, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
+def fit_balanced(x: np.ndarray, y: np.ndarray, pull: np.ndarray, penalty: float = 10.0, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
     """Weights (the last is the bias) that minimise log loss + ridge + penalty * (changes of score)^2.
 
-    Each row of `swaps` is a labelled text's words less those of the same text with a name swapped.
+    `pull` is the sum of d d' over all swaps of a name in a labelled text, where d is the text's words
+    less those of the same text with the name swapped. It is as small as the number of known words allows.
     """
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    swaps = np.hstack([swaps, np.zeros((len(swaps), 1), x.dtype)])
-    curve = penalty * (swaps.T @ swaps).astype(float) + ridge * np.eye(x.shape[1])
+    curve = penalty * np.pad(pull, (0, 1)) + ridge * np.eye(x.shape[1])
     curve[-1, -1] -= ridge * 0.99
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
@@ -98,16 +98,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = MOST_LABEL
     place = {w: i for i, w in enumerate(known)}
     # At most `most` rows of a few known words each.
     rows = texts.select("label", F.array_intersect("words", F.array(*map(F.lit, known))).alias("words")).collect()
-    x, swaps = np.zeros((len(rows), len(known)), np.float32), []
+    x, pull = np.zeros((len(rows), len(known)), np.float32), np.zeros((len(known), len(known)))
     for values, row in zip(x, rows):
         values[[place[w] for w in row["words"]]] = 1
         for line in IDENTITIES:
             for name in set(line) & set(row["words"]):
                 for other in set(line) - set(row["words"]):
-                    change = np.zeros(len(known), np.float32)
-                    change[place[name]], change[place[other]] = 1, -1
-                    swaps.append(change / (len(line) - 1) ** 0.5)
-    w = fit_balanced(x, np.array([r["label"] for r in rows], float), np.array(swaps, np.float32).reshape(-1, len(known)))
+                    pair = [place[name], place[other]]
+                    pull[np.ix_(pair, pair)] += np.array([[1, -1], [-1, 1]]) / (len(line) - 1)
+    w = fit_balanced(x, np.array([r["label"] for r in rows], float), pull)
     return ToxicityModel({k: float(v) for k, v in zip(known, w) if v}, float(w[-1]))
 
 
