@@ -65,6 +65,8 @@ def _holds_key(block: str) -> bool:
     return len(raw) == 2 + n + (int.from_bytes(raw[2 : 2 + n], "big") if n else raw[1])
 
 
+_TOKEN_RUN = re.compile(r"[A-Za-z0-9_-]+")
+
 #: Keyword in lower case: kind, expression to try where the keyword starts, and check of what it matches.
 SIGNS = {
     **{k: ("assign", ASSIGNED, None) for k in ("password", "passwd", "secret", "token", "apikey", "api_key")},
@@ -101,7 +103,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     free = dict.fromkeys(KINDS, 0)
     for start, word in sorted((last - len(word) + 1, word) for last, word in _keywords().iter(plain)):
         kind, expression, right = SIGNS[word]
-        if start >= free[kind] and (m := expression.match(text, start)):
+        if start < free[kind]:
+            continue
+        if not (m := expression.match(text, start)):
+            if kind == "jwt" and text.startswith("eyJ", start):
+                # Nothing that starts later in this run of letters matches either.
+                free[kind] = _TOKEN_RUN.match(text, start).end()
+        else:
             free[kind] = m.end()
             if (kind != "assign" or len(m[2]) >= 6) and (right is None or right(m[0])):
                 found.append((kind, m.start(), m.end()))
