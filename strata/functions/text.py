@@ -55,6 +55,19 @@ def _normalize_series(s: pd.Series) -> pd.Series:
     return s.map(_normalize_one, na_action="ignore")
 
 
+def _spell(v: str | None) -> str | None:
+    return None if v is None else " ".join(unicodedata.normalize("NFKC", v).split()) or None
+
+
+def spelling(c: str | Column) -> Column:
+    """Unicode NFKC with surrounding white space removed and inner runs of it made one space; blank
+    text becomes NULL. A helper for distinct values, as normalize_text is."""
+    from strata.session import ship_package
+
+    ship_package()
+    return F.pandas_udf(lambda s: s.map(_spell, na_action="ignore"), T.StringType())(_col(c))
+
+
 def normalize_text(c: str | Column) -> Column:
     """Unicode NFKC, full case folding, trimmed, inner white-space runs collapsed to one space.
 

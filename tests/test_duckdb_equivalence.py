@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.operators import cleaning, entities, fetch_log, geo, history, quality, summary
+from strata.operators import cleaning, entities, fetch_log, geo, history, quality, summary, survival
 from strata.plans import exports, history_jobs, jobs
 from strata.streaming import ingest
 from strata.sources import listing
@@ -65,6 +65,7 @@ CASES = [
     (listing.run_layer_file_inventory, listing.LAYER_FILE_INVENTORY_SQL),
     (history.run_type_churn_by_state, history.TYPE_CHURN_BY_STATE_SQL),
     (entities.run_phone_shared_across_states, entities.PHONE_SHARED_ACROSS_STATES_SQL),
+    (survival.run_listing_survival, survival.LISTING_SURVIVAL_SQL),
 ]
 CASES = [c for c in CASES if c[0] is not None]
 
