@@ -1,8 +1,8 @@
 """Finding license notices in texts: whole licenses, standard headers and one-line notices.
 
 A run of words that is little longer than a notice counts if it holds enough of the notice's shingles.
-Runs are counted only around places where that many of its shingles lie close enough together, which
-leaves none out.
+Overlapping windows of a text are looked up in an index of all notices by bands of MinHash values; the
+shingles of the notices that this retrieves are then counted exactly.
 """
 
 from __future__ import annotations
@@ -63,6 +63,10 @@ for _short, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
 SHINGLE = 2
 #: Bits of a shingle that the first test looks at.
 SIEVE_BITS = 20
+#: Windows begin every so many parts of a run's length.
+STEPS = 8
+#: MinHash values in a band, and the chance that no band agrees for the least similar window that counts.
+BAND_ROWS, MISSED = 2, 0.001
 
 
 @dataclass(frozen=True)
@@ -95,6 +99,59 @@ def _library() -> tuple[list[Notice], np.ndarray, np.ndarray]:
     return [Notice(name, np.searchsorted(known, np.unique(s)), s.size + s.size // 4) for name, s in texts], known, marks
 
 
+def _band_keys(minima: np.ndarray) -> np.ndarray:
+    """One key for each band (row) and column of MinHash values."""
+    keys = np.repeat(np.arange(len(minima) // BAND_ROWS, dtype=np.uint64)[:, None], minima.shape[1], axis=1)
+    for row in range(BAND_ROWS):
+        keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + minima[row::BAND_ROWS])
+    return keys
+
+
+@cache
+def _band_index(threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each known shingle, and the notices' band keys in order with the notices they are of.
+
+    A window is up to 1.25 * (1 + 1 / STEPS) times as long as the notice. If it holds `threshold` of the
+    notice's shingles, and nothing else but shingles of other notices, they are `least` similar.
+    """
+    notices, known, _ = _library()
+    least = threshold / (1 + 1.25 * (1 + 1 / STEPS) - threshold)
+    bands = math.ceil(math.log(MISSED) / math.log(1 - least**BAND_ROWS))
+    hashes = np.stack([mixed(known + mixed(np.full(1, k + 1, np.uint64))) for k in range(bands * BAND_ROWS)])
+    keys = _band_keys(np.stack([hashes[:, n.shingles].min(axis=1) for n in notices], axis=1))
+    order = np.argsort(keys, axis=None)
+    return hashes, keys.ravel()[order], order % len(notices)
+
+
+def _retrieve(at: np.ndarray, which: np.ndarray, document: np.ndarray, threshold: float) -> dict[int, set[int]]:
+    """For each notice the documents with a window that shares a band with it.
+
+    Windows with fewer known shingles than a notice of their length needs aren't looked up.
+    """
+    hashes, keys, owners = _band_index(threshold)
+    needs: dict[int, int] = {}
+    for n in _library()[0]:
+        needs[n.run] = min(needs.get(n.run, n.run), math.ceil(threshold * n.shingles.size - 1e-9))
+    found: dict[int, set[int]] = {}
+    for run, least in needs.items():
+        step = max(run // STEPS, 1)
+        starts = np.unique(at - at % step)
+        low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + run + step - 1)
+        full = np.flatnonzero(high - low >= max(least, 1))
+        # Some at a time, as long texts of licenses have many windows.
+        for part in np.array_split(full, full.size // 1000 + 1) if full.size else []:
+            first, last = low[part[0]], high[part[-1]]
+            own = np.pad(hashes[:, which[first:last]], ((0, 0), (0, 1)))
+            minima = np.minimum.reduceat(own, np.column_stack([low[part], high[part]]).ravel() - first, axis=1)[:, ::2]
+            wanted = _band_keys(minima)
+            place, end = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, side="right")
+            while (more := place < end).any():
+                for notice, d in set(zip(owners[place[more]].tolist(), document[low[part][np.nonzero(more)[1]]].tolist())):
+                    found.setdefault(notice, set()).add(d)
+                place = place + 1
+    return found
+
+
 def _runs(at: np.ndarray, which: np.ndarray, run: int, least: int) -> Iterator[tuple[int, int, int]]:
     """First place, last place and number of distinct shingles of runs that hold `least` or more.
 
@@ -138,16 +195,15 @@ def find_licenses(words: np.ndarray, first: np.ndarray, threshold: float = 0.8)
     document = np.searchsorted(first, at, side="right") - 1
     inside = (known[which] == shingles[at]) & (at + 1 < first[document + 1])
     # Documents are set so far apart that no run reaches from one to the next.
-    gap = max(n.run for n in notices)
+    gap = 2 * max(n.run for n in notices)
     at, which, document = (at + document * gap)[inside], which[inside], document[inside]
     found = []
-    for n in notices:
+    for i, documents in _retrieve(at, which, document, threshold).items():
+        n = notices[i]
         least = max(math.ceil(threshold * n.shingles.size - 1e-9), 1)
         wanted = np.zeros(known.size, bool)
         wanted[n.shingles] = True
-        own = np.flatnonzero(wanted[which])
-        if own.size < least or (at[own[least - 1 :]] - at[own[: own.size - least + 1]]).min() >= n.run:
-            continue
+        own = np.flatnonzero(wanted[which] & np.isin(document, list(documents)))
         for begin, end, held in _runs(at[own], which[own], n.run, least):
             d = int(document[np.searchsorted(at, begin)])
             before = d * gap + int(first[d])
