@@ -1,4 +1,4 @@
-"""Removing strings of 50 bytes or more that an earlier document has, by a hash-compared suffix sort."""
+"""Removing strings of 50 bytes or more that an earlier document has, by a suffix sort."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.llm.repeats import Search, Symbols, cut_repeats, prefix_hashes
+from strata.llm.repeats import Search, Symbols, cut_repeats
 from strata.llm.tokens import text_bytes
 from strata.tables import load_table
 
@@ -22,87 +22,47 @@ def _read(texts: pa.Array) -> Symbols:
 
 
 class SuffixSort:
-    """Sorts starts of a text by its next `length` bytes.
+    """Sorts starts of a text by its next `length` bytes (eight or more).
 
-    How far two suffixes agree is found by binary search over hashes of their prefixes, so a
-    comparison takes log(length) steps. Runs that are equal in their first eight bytes are merged
-    pairwise, every merge of a round at once.
+    The first eight bytes are sorted as one number. Only starts that agree so far are sorted again, by
+    the eight bytes that follow, so no start is read more than length / 8 + 1 times.
     """
 
     def __init__(self, data: np.ndarray, length: int) -> None:
-        self.data = np.append(data, np.zeros(8, np.uint8))
-        self.sums, self.factors = prefix_hashes(_CODES[data])
+        self.words = np.ndarray(max(data.size - 7, 0), ">u8", np.ascontiguousarray(data), strides=(1,))
         self.length = length
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Number of equal leading bytes, `length` at most."""
-        low, high = np.zeros(a.size, np.int64), np.full(a.size, self.length)
-        while (low < high).any():
-            mid = (low + high + 1) >> 1
-            same = (self.sums[a + mid] - self.sums[a]) * self.factors[a] == (self.sums[b + mid] - self.sums[b]) * self.factors[b]
-            low, high = np.where(same, mid, low), np.where(same, high, mid - 1)
-        return low
-
-    def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        n = self.common(a, b)
-        x, y = self.data[a + n], self.data[b + n]
-        return np.where(n == self.length, or_equal, x < y)
+    def order(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order of the starts, and for each place in it whether its bytes differ from those before."""
+        word = self.words[starts].astype(np.uint64)
+        order = np.argsort(word)
+        word = word[order]
+        new, done = np.insert(word[1:] != word[:-1], 0, True), 8
+        while done < self.length:
+            tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+            at = min(done, self.length - 8)
+            word, group = self.words[starts[order[tied]] + at].astype(np.uint64), np.cumsum(new[tied])
+            by = np.argsort(word)
+            by = by[np.argsort(group[by], kind="stable")]
+            order[tied], word = order[tied[by]], word[by]
+            new[tied[1:]] |= word[1:] != word[:-1]
+            done = at + 8
+        return order, new
 
     def sort(self, starts: np.ndarray) -> np.ndarray:
-        """The starts in order of what follows them; equal suffixes are sorted as one."""
-        hashes = (self.sums[starts + self.length] - self.sums[starts]) * self.factors[starts]
-        _, first, alike = np.unique(hashes, return_index=True, return_inverse=True)
-        place = np.empty(self.data.size, np.int64)
-        place[self._merge_sort(starts[first])] = np.arange(first.size)
-        return starts[np.argsort(place[starts[first]][alike], kind="stable")]
-
-    def _merge_sort(self, starts: np.ndarray) -> np.ndarray:
-        head = np.zeros(starts.size, np.uint64)
-        for i in range(8):
-            head = (head << np.uint64(8)) | self.data[starts + i]
-        order = np.argsort(head, kind="stable")
-        starts, head = starts[order], head[order]
-        first = np.flatnonzero(np.insert(head[1:] != head[:-1], 0, True))
-        size = np.diff(np.append(first, starts.size))
-        width = 1
-        while (size > width).any():
-            big = size > width
-            at = np.repeat(first[big] - np.cumsum(size[big]) + size[big], size[big]) + np.arange(size[big].sum())
-            start, end = np.repeat(first[big], size[big]), np.repeat(first[big] + size[big], size[big])
-            run = (at - start) // width
-            other = start + (run ^ 1) * width
-            low, high = np.minimum(other, end), np.minimum(other + width, end)
-            begin = low.copy()
-            while (open_ := np.flatnonzero(low < high)).size:
-                mid = (low[open_] + high[open_]) >> 1
-                # Of equal suffixes those of the left run come first.
-                after = self.before(starts[mid], starts[at[open_]], run[open_] % 2 == 1)
-                low[open_], high[open_] = np.where(after, mid + 1, low[open_]), np.where(after, high[open_], mid)
-            merged = starts.copy()
-            merged[start + (run // 2) * 2 * width + (at - start) % width + low - begin] = starts[at]
-            starts, width = merged, width * 2
-        return starts
+        """The starts in order of what follows them."""
+        return starts[self.order(starts)[0]]
 
 
 def first_owners(data: np.ndarray, bounds: np.ndarray, owners: np.ndarray, counts: np.ndarray, window: int = WINDOW) -> np.ndarray:
-    """For each window of the pieces the smallest doc_id that has it.
-
-    Equal windows are neighbours in the sorted order. Neighbours whose hashes agree are compared
-    byte by byte, so no collision counts as a match.
-    """
+    """For each window of the pieces the smallest doc_id that has it; equal windows are neighbours in
+    the sorted order."""
     n = np.diff(bounds) - window + 1
-    starts = np.repeat(bounds[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    order = SuffixSort(data, window)
-    ranked = order.sort(starts)
-    same = np.zeros(ranked.size, bool)
-    alike = 1 + np.flatnonzero(order.common(ranked[1:], ranked[:-1]) == window)
-    view = np.lib.stride_tricks.sliding_window_view(data, window)
-    for part in np.array_split(alike, alike.size // 50_000 + 1):
-        same[part] = (view[ranked[part]] == view[ranked[part - 1]]).all(axis=1)
-    group = np.cumsum(~same) - 1
-    least = np.minimum.reduceat(owners[np.searchsorted(bounds, ranked, side="right") - 1], np.flatnonzero(~same))
-    lowest = np.empty(starts.size, np.int64)
-    lowest[np.searchsorted(starts, ranked)] = least[group]
+    order, new = SuffixSort(data, window).order(np.repeat(bounds[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum()))
+    first = np.flatnonzero(new)
+    least = np.minimum.reduceat(np.repeat(owners, n)[order], first)
+    lowest = np.empty(order.size, np.int64)
+    lowest[order] = np.repeat(least, np.diff(np.append(first, order.size)))
     return lowest
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -73,6 +74,20 @@ def test_suffix_sort_orders_like_bytes():
         assert got == sorted(text[i : i + 50] for i in starts)
 
 
+def test_suffix_sort_keeps_up_with_sorting_strings(prose):
+    """In text whose words recur it takes no longer than sorting the same strings one by one."""
+    r, words = np.random.default_rng(3), prose(3000, 1).split()
+    text = " ".join(words[i] for i in r.integers(0, len(words), 40_000)).encode()
+    starts = r.permutation(len(text) - 50)
+    strings = [text[i : i + 50] for i in starts]
+    began = time.process_time()
+    sorted(strings)
+    plain = time.process_time() - began
+    began = time.process_time()
+    SuffixSort(np.frombuffer(text, np.uint8), 50).sort(starts)
+    assert time.process_time() - began < plain
+
+
 def test_fm_index_counts_occurrences():
     words = np.random.default_rng(2).integers(0, 3, 200).astype(np.uint64)
     index = FMIndex(words, np.array([0, 80, 200]))
