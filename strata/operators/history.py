@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from strata.functions.text import canonical_type, fill_state
 from strata.schemas import CONTENT_FIELDS
@@ -40,7 +41,7 @@ def representative_rows(entries: DataFrame, by_run: bool = True) -> DataFrame:
     carried = [c for c in entries.columns if c not in keys and c not in ORDER_FIELDS]
     agg = (
         entries.where(F.col("id").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*reversed(keys))
         .agg(F.min(F.struct(*ORDER_FIELDS, *carried)).alias("r"))
     )
     return agg.select(*keys, *[F.col(f"r.{c}").alias(c) for c in (*ORDER_FIELDS, *carried)])
@@ -86,31 +87,33 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _runs_by_id(entries: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Representative rows (run_id, id, content fields, content) with their run's position and the next
+    run, and a window over each id's rows in run order.
+
+    Rows are shuffled once, by id; the aggregation and the window both work on that layout. The run
+    table has one row per run and is broadcast.
+    """
+    listed = entries.where(F.col("id").isNotNull())
+    rep = representative_rows(listed.repartition("id")).select("run_id", "id", *CONTENT_FIELDS, _content())
+    return rep.join(F.broadcast(run_sequence(listed)), "run_id"), Window.partitionBy("id").orderBy("run_id")
+
+
 def change_counts(entries: DataFrame) -> DataFrame:
     """Per run after the first: ids added, removed, changed and unchanged against the run
     before it."""
-    rep = representative_rows(entries).select("run_id", "id", _content())
-    seq = run_sequence(rep)
-    cur = rep
-    prev = rep.join(seq, "run_id").where(F.col("next_run").isNotNull()).select(
-        F.col("next_run").alias("run_id"), "id", F.col("content").alias("prev_content")
-    )
-    j = cur.join(prev, ["run_id", "id"], "full")
-    per = j.groupBy("run_id").agg(
-        F.count(F.when(F.col("prev_content").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("content").isNull(), 1)).alias("removed"),
-        F.count(
-            F.when(
-                F.col("content").isNotNull()
-                & F.col("prev_content").isNotNull()
-                & (F.col("content") != F.col("prev_content")),
-                1,
-            )
-        ).alias("changed"),
-        F.count(F.when(F.col("content") == F.col("prev_content"), 1)).alias("unchanged"),
+    rows, w = _runs_by_id(entries)
+    before = F.coalesce(F.lag("run_idx").over(w) == F.col("run_idx") - 1, F.lit(False))
+    after = F.coalesce(F.lead("run_idx").over(w) == F.col("run_idx") + 1, F.lit(False))
+    change = F.when(~before, "added").when(F.lag("content").over(w) == F.col("content"), "unchanged").otherwise("changed")
+    # A row tells what became of its id in its own run and, where the id is gone by then, in the next.
+    changes = rows.select(
+        F.struct(F.when(F.col("run_idx") > 0, F.col("run_id")).alias("run_id"), change.alias("change")).alias("own"),
+        F.struct(F.when(~after, F.col("next_run")).alias("run_id"), F.lit("removed").alias("change")).alias("next"),
+    ).select(F.inline(F.array("own", "next")))
+    return changes.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        *[F.count(F.when(F.col("change") == c, 1)).alias(c) for c in ("added", "removed", "changed", "unchanged")]
     )
-    first = seq.where(F.col("run_idx") == 0).select("run_id")
-    return per.join(first, "run_id", "left_anti")
 
 
 def _versioned(entries: DataFrame) -> DataFrame:
