@@ -117,21 +117,21 @@ def change_counts(entries: DataFrame) -> DataFrame:
 
 
 def _versioned(entries: DataFrame) -> DataFrame:
-    """Representative rows with run position, version number and presence-streak number.
+    """Representative rows with their version number and the runs in which their version and their
+    unbroken presence began.
 
     The window is per id and holds at most one row per run.
     """
-    rep = representative_rows(entries).select("run_id", "id", *[F.col(f) for f in CONTENT_FIELDS], _content())
-    seq = run_sequence(rep).select("run_id", "run_idx")
-    rows = rep.join(seq, "run_id")
-    w = Window.partitionBy("id").orderBy("run_idx")
+    rows, w = _runs_by_id(entries)
     gap = F.coalesce(F.col("run_idx") - F.lag("run_idx").over(w) != 1, F.lit(True))
     new_version = gap | F.coalesce(F.lag("content").over(w) != F.col("content"), F.lit(True))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.withColumn("_gap", gap.cast("int"))
-        .withColumn("_new", new_version.cast("int"))
-        .withColumn("streak", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        rows.withColumn("_gap", gap)
+        .withColumn("_new", new_version)
+        .withColumn("version", F.sum(F.col("_new").cast("int")).over(so_far))
+        .withColumn("inserted_run_id", F.max(F.when(F.col("_gap"), F.col("run_id"))).over(so_far))
+        .withColumn("updated_run_id", F.max(F.when(F.col("_new"), F.col("run_id"))).over(so_far))
     )
 
 
@@ -159,16 +159,7 @@ def current_table(entries: DataFrame, fields: tuple[str, ...] = HISTORY_FIELDS)
     their final content took effect."""
     v = _versioned(entries)
     last = latest_run_id(entries.where(F.col("id").isNotNull()))
-    in_last = v.where(F.col("run_id") == F.lit(last)).select(
-        "id", "streak", "version", *fields
-    )
-    streak_start = v.groupBy("id", "streak").agg(F.min("run_id").alias("inserted_run_id"))
-    version_start = v.groupBy("id", "version").agg(F.min("run_id").alias("updated_run_id"))
-    return (
-        in_last.join(streak_start, ["id", "streak"])
-        .join(version_start, ["id", "version"])
-        .select("id", "inserted_run_id", "updated_run_id", *fields)
-    )
+    return v.where(F.col("run_id") == F.lit(last)).select("id", "inserted_run_id", "updated_run_id", *fields)
 
 
 def type_transitions(entries: DataFrame) -> DataFrame:

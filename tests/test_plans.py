@@ -31,7 +31,7 @@ def test_pair_queries_use_no_cartesian_product(spark, tables):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
-@pytest.mark.parametrize("job", [history.change_counts])
+@pytest.mark.parametrize("job", [history.change_counts, history.current_table, history.scd2_history])
 def test_history_is_shuffled_once(spark, job):
     """Rows with all their fields go to one task for each id, and no join sends them on."""
     fields = ", ".join(f"{f} string" for f in ("id", *CONTENT_FIELDS))
