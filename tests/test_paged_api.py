@@ -1,9 +1,12 @@
 """The paged-API source over a folder of page files (file:// URLs, no network)."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from strata.functions.json_records import split_arrays
 from strata.sources.paged_api import SLACK, PageFetchError, Turns, fetch_page, fetch_records, page_schedule, read_pages
 
 
@@ -67,3 +70,14 @@ def test_late_and_early_turns():
             now[0] += r.choice([0, 0.05, 0.7, 3])
     starts.sort()
     assert min(b - a for a, b in zip(starts, starts[1:])) >= 0.1 - 1e-6 and SLACK > 0
+
+
+def test_splitting_many_bodies_holds_the_elements_of_one():
+    body = json.dumps([{"id": str(i), "name": "x" * 200} for i in range(500)])
+    texts = pa.array([body] * 50 + [None, "{}"])
+    tracemalloc.start()
+    got = split_arrays(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[:50].value_lengths().to_pylist() == [500] * 50 and got[50:].null_count == 2
+    assert peak < 10 * len(body)
