@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from strata.functions.json_records import split_arrays
-from strata.sources.paged_api import SLACK, PageFetchError, Turns, fetch_page, fetch_records, page_schedule, read_pages
+from strata.sources.paged_api import SLACK, PagedApiReader, PageFetchError, PageStride, Turns, fetch_page, fetch_records, page_schedule, read_pages
 
 
 def write_pages(folder, pages):
@@ -72,6 +72,15 @@ def test_late_and_early_turns():
     assert min(b - a for a, b in zip(starts, starts[1:])) >= 0.1 - 1e-6 and SLACK > 0
 
 
+def test_each_page_is_handed_on_by_itself(tmp_path):
+    for page in (1, 2):
+        (tmp_path / f"{page}.json").write_text('[{"id": "a"}]')
+    reader = PagedApiReader({"url": f"file://{tmp_path}/{{page}}.json", "pause": "0"})
+    batches = list(reader.read(PageStride(1, 1)))
+    assert [b.num_rows for b in batches] == [1, 1, 1]
+    assert [b["body"][0].as_py() for b in batches] == ['[{"id": "a"}]', '[{"id": "a"}]', "[]"]
+
+
 def test_splitting_many_bodies_holds_the_elements_of_one():
     body = json.dumps([{"id": str(i), "name": "x" * 200} for i in range(500)])
     texts = pa.array([body] * 50 + [None, "{}"])
