@@ -52,6 +52,13 @@ def test_requests_of_all_partitions_are_a_pause_apart(spark, tmp_path):
     assert min((b - a).total_seconds() for a, b in zip(starts, starts[1:])) >= 0.1
 
 
+def test_no_partition_waits_for_a_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    url = write_pages(tmp_path, {1: "[1]"})
+    assert read_pages(spark, url, pause=0).rdd.getNumPartitions() == min(8, cores)
+    assert read_pages(spark, url, pause=0, max_partitions=cores + 1).rdd.getNumPartitions() == cores + 1
+
+
 def test_late_and_early_turns():
     """Partitions whose clocks run on their own, each request taking a different time."""
     import random
