@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strata.operators.summary import count_by_type_location, order_by_count_desc
 from strata.plans.jobs import bronze_job, medallion_refresh, read_gold, read_silver
 from strata.sources.responses import leading_pages, paged_scan, snapshot_records
+from strata.tables import load_table
 
 T0 = dt.datetime(2026, 3, 1, 2, 0, 0)
 LOG_SCHEMA = "response_id bigint, page int, run_id bigint, per_page int, attempt int, requested_at timestamp, status_code int, error string, body string, latency_ms int"
@@ -99,3 +100,17 @@ def test_failed_stage_stops_later_stages_and_keeps_layers(spark, tmp_root):
         medallion_refresh(spark, log(spark, [(1, 1, 200, bad), (2, 1, 200, "[]")], run_id=2), tmp_root)
     assert [r["id"] for r in read_silver(spark, tmp_root).collect()] == ["1"]
     assert read_gold(spark, tmp_root).collect() == gold_before
+
+
+def test_long_pages_are_read_few_at_a_time(spark, tmp_root):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(setting)
+    spark.range(0, 1000, 1, 1).selectExpr("id response_id", "repeat('x', 100) body").write.parquet(f"{tmp_root}/page_responses.parquet")
+    log = load_table(spark, tmp_root, "page_responses")
+    assert len(log.collect()) == 1000
+    to_rows = log._jdf.queryExecution().executedPlan().children().head()
+    assert to_rows.metrics().apply("numInputBatches").value() >= 1000 / 64
+    spark.conf.set(setting, 8)
+    load_table(spark, tmp_root, "page_responses")
+    assert spark.conf.get(setting) == "8"
+    spark.conf.unset(setting)
